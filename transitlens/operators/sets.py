@@ -16,7 +16,8 @@ def stack_years(df: DataFrame, date: str, current: str, prior: str, out: str,
     year earlier, as paired-year feeds label it (a 29 February has no such
     day and gives no prior row); ``dates="true"`` uses ``date - 364`` days,
     the weekday-matched date.  Where a current and a prior value land on one
-    date the current value wins.  One scan: both rows come from one
+    date the current value wins (a known value before a NULL one, then the
+    smaller).  One scan: both rows come from one
     ``inline`` of a two-element array.
     """
     d = F.col(date)
@@ -30,7 +31,8 @@ def stack_years(df: DataFrame, date: str, current: str, prior: str, out: str,
         F.struct(d.alias("date"), F.lit(0).alias("priority"), F.col(current).cast("long").alias("v")),
         F.struct(prior_date.alias("date"), F.lit(1).alias("priority"), F.col(prior).cast("long").alias("v")))))
     best = (pairs.where(F.col("date").isNotNull())
-            .groupBy("date").agg(F.min(F.struct("priority", "v")).alias("best")))
+            .groupBy("date").agg(F.min(F.struct("priority", F.col("v").isNull().alias("missing"), "v"))
+                                 .alias("best")))
     return best.select("date", F.col("best.v").alias(out))
 
 

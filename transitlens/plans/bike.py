@@ -204,3 +204,67 @@ def busiest_start_stations(trips: DataFrame, stations: DataFrame, k: int = 20) -
 def busiest_start_stations_query(spark: SparkSession, folder: str) -> DataFrame:
     return busiest_start_stations(read_table(spark, folder, "bike_trips"),
                                   read_table(spark, folder, "bike_stations"))
+
+
+# Reference SQL (DuckDB) for the deterministic bike jobs, over the raw tables.
+BIKE_ACTIVITY_SQL = """
+WITH trips AS (SELECT DISTINCT * FROM bike_trips),
+daily AS (SELECT CAST(starttime AS DATE) AS d, count(*) AS trips, sum(tripduration) AS secs
+          FROM trips GROUP BY 1)
+SELECT 'day' AS grain, d AS period_start, CAST(trips AS BIGINT) AS trips, secs / 3600.0 AS hours FROM daily
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', d) AS DATE), CAST(sum(trips) AS BIGINT), sum(secs) / 3600.0
+FROM daily GROUP BY 2
+"""
+
+STATION_DAILY_ACTIVITY_SQL = """
+SELECT start_station_id, CAST(starttime AS DATE) AS date, count(*) AS trips, sum(tripduration) / 3600.0 AS hours
+FROM (SELECT DISTINCT * FROM bike_trips) WHERE start_station_id IS NOT NULL GROUP BY 1, 2
+"""
+
+BIKE_USERTYPE_MIX_SQL = """
+SELECT CAST(date_trunc('month', starttime) AS DATE) AS month_start,
+       count(*) FILTER (WHERE usertype = 'Subscriber') AS subscriber_trips,
+       count(*) FILTER (WHERE usertype = 'Customer') AS customer_trips,
+       count(*) FILTER (WHERE usertype IS NULL OR usertype NOT IN ('Subscriber', 'Customer')) AS other_trips,
+       CAST(count(*) FILTER (WHERE usertype = 'Customer') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE usertype IN ('Subscriber', 'Customer')), 0) AS customer_share
+FROM (SELECT DISTINCT * FROM bike_trips) GROUP BY 1
+"""
+
+BIKE_REPEATED_ROWS_SQL = """
+WITH c AS (SELECT *, count(*) AS copies FROM bike_trips GROUP BY ALL)
+SELECT CAST(starttime AS DATE) AS date, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_trips,
+       count(*) FILTER (WHERE copies >= 2) AS repeated_trips, CAST(sum(copies) - count(*) AS BIGINT) AS extra_rows
+FROM c GROUP BY 1 HAVING count(*) FILTER (WHERE copies >= 2) > 0
+"""
+
+BUSIEST_START_STATIONS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips WHERE start_station_id IS NOT NULL),
+c AS (SELECT start_station_id, count(*) AS trips FROM t GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY trips DESC, start_station_id) AS INTEGER) AS rank,
+             trips / (SELECT CAST(sum(trips) AS DOUBLE) FROM c) AS share FROM c)
+SELECT rank, start_station_id, trips, share, s.station_name, s.capacity
+FROM r LEFT JOIN bike_stations s ON s.station_id = r.start_station_id WHERE rank <= 20
+"""
+
+TOP_ROUTES_MONTHLY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL),
+p AS (SELECT CAST(date_trunc('month', starttime) AS DATE) AS month_start, start_station_id, end_station_id,
+             count(*) AS trips FROM t GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_start
+              ORDER BY trips DESC, start_station_id, end_station_id) AS INTEGER) AS rank FROM p)
+SELECT month_start, rank, start_station_id, end_station_id, trips, a.station_name AS start_name,
+       b.station_name AS end_name
+FROM r LEFT JOIN bike_stations a ON a.station_id = r.start_station_id
+LEFT JOIN bike_stations b ON b.station_id = r.end_station_id WHERE rank <= 10
+"""
+
+BIKE_MONTHLY_YOY_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', starttime) AS DATE) AS month_start, count(*) AS trips,
+                  sum(tripduration) / 3600.0 AS hours FROM (SELECT DISTINCT * FROM bike_trips) GROUP BY 1)
+SELECT c.month_start, c.trips, p.trips AS prior_trips,
+       (c.trips - p.trips) * 100.0 / nullif(p.trips, 0) AS trips_change_pct,
+       c.hours, p.hours AS prior_hours, (c.hours - p.hours) * 100.0 / nullif(p.hours, 0) AS hours_change_pct
+FROM m c LEFT JOIN m p ON p.month_start = CAST(c.month_start - INTERVAL 12 MONTH AS DATE)
+"""

@@ -47,8 +47,9 @@ def write_checkpoint_travelers(series: DataFrame, path: str) -> None:
 
 def checkpoint_yoy_weekday(raw: DataFrame) -> DataFrame:
     """Each date against the same weekday a year earlier (date - 364)."""
-    per_day = _parsed(raw).groupBy("day").agg(
-        F.min(F.struct(F.col(CURRENT).alias("t"), F.col(PRIOR).alias("p"))).alias("v"))
+    per_day = _parsed(raw).groupBy("day").agg(F.min(F.struct(
+        F.col(CURRENT).isNull().alias("t_missing"), F.col(PRIOR).isNull().alias("p_missing"),
+        F.col(CURRENT).alias("t"), F.col(PRIOR).alias("p"))).alias("v"))
     return per_day.select(
         F.col("day").alias("date"), F.date_sub("day", 364).alias("prior_date"),
         F.col("v.t").cast("long").alias("travelers"), F.col("v.p").cast("long").alias("prior_travelers"),
@@ -57,3 +58,29 @@ def checkpoint_yoy_weekday(raw: DataFrame) -> DataFrame:
 
 def checkpoint_yoy_weekday_query(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint_yoy_weekday(read_table(spark, folder, "checkpoint_throughput"))
+
+
+# Reference SQL (DuckDB).  DuckDB's %m and %d accept padded and unpadded text.
+CHECKPOINT_TRAVELERS_SQL = """
+WITH rows AS (SELECT DISTINCT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS d,
+                     total_traveler_throughput AS cur,
+                     total_traveler_throughput_prior_year_same_weekday AS pri
+              FROM checkpoint_throughput),
+pairs AS (SELECT d AS date, 0 AS priority, cur AS v FROM rows WHERE d IS NOT NULL
+          UNION ALL
+          SELECT CAST(d - INTERVAL 12 MONTH AS DATE), 1, pri FROM rows
+          WHERE d IS NOT NULL AND NOT (month(d) = 2 AND day(d) = 29))
+SELECT date, first(v ORDER BY priority, v IS NULL, v) AS travelers FROM pairs GROUP BY date
+"""
+
+CHECKPOINT_YOY_WEEKDAY_SQL = """
+WITH rows AS (SELECT DISTINCT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS d,
+                     total_traveler_throughput AS t, total_traveler_throughput_prior_year_same_weekday AS p
+              FROM checkpoint_throughput)
+SELECT d AS date, CAST(d - INTERVAL 364 DAY AS DATE) AS prior_date,
+       first(t ORDER BY t IS NULL, p IS NULL, t, p) AS travelers,
+       first(p ORDER BY t IS NULL, p IS NULL, t, p) AS prior_travelers,
+       (first(t ORDER BY t IS NULL, p IS NULL, t, p) - first(p ORDER BY t IS NULL, p IS NULL, t, p)) * 100.0
+         / nullif(first(p ORDER BY t IS NULL, p IS NULL, t, p), 0) AS change_pct
+FROM rows WHERE d IS NOT NULL GROUP BY d
+"""

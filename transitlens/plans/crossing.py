@@ -127,3 +127,47 @@ def toll_spike_window(raw: DataFrame, after: str = "2020-09-10", before: str = "
 
 def toll_spike_window_query(spark: SparkSession, folder: str) -> DataFrame:
     return toll_spike_window(read_table(spark, folder, "toll_traffic"))
+
+
+# Reference SQL (DuckDB).
+CROSSING_TRAFFIC_SQL = """
+WITH r AS (SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS d, ezpass_amounts, toll_amounts
+           FROM toll_traffic)
+SELECT 'day' AS grain, d AS period_start, CAST(sum(ezpass_amounts) + sum(toll_amounts) AS BIGINT) AS vehicles
+FROM r WHERE d >= DATE '2019-01-01' GROUP BY d
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', d) AS DATE), CAST(sum(ezpass_amounts) + sum(toll_amounts) AS BIGINT)
+FROM r WHERE d >= DATE '2019-01-01' GROUP BY 2
+"""
+
+CROSSING_MONTHLY_YOY_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', CAST(try_strptime(date, '%m/%d/%Y') AS DATE)) AS DATE) AS month_start,
+                  CAST(sum(ezpass_amounts) + sum(toll_amounts) AS BIGINT) AS vehicles
+           FROM toll_traffic WHERE try_strptime(date, '%m/%d/%Y') IS NOT NULL GROUP BY 1)
+SELECT c.month_start, c.vehicles, p.vehicles AS prior_vehicles,
+       (c.vehicles - p.vehicles) * 100.0 / nullif(p.vehicles, 0) AS change_pct
+FROM m c LEFT JOIN m p ON p.month_start = CAST(c.month_start - INTERVAL 12 MONTH AS DATE)
+"""
+
+TOLL_DUPLICATE_LOADS_SQL = """
+WITH c AS (SELECT *, count(*) AS copies FROM toll_traffic GROUP BY ALL)
+SELECT plaza_id, direction, CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date,
+       CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows, count(*) = 1 AS identical
+FROM c WHERE try_strptime(date, '%m/%d/%Y') IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(copies) >= 2
+"""
+
+TOLL_PAYMENT_MIX_SQL = """
+SELECT CAST(date_trunc('month', CAST(try_strptime(date, '%m/%d/%Y') AS DATE)) AS DATE) AS month_start, direction,
+       CAST(sum(ezpass_amounts) AS BIGINT) AS ezpass, CAST(sum(toll_amounts) AS BIGINT) AS cash,
+       CAST(sum(ezpass_amounts) AS DOUBLE) / nullif(sum(ezpass_amounts) + sum(toll_amounts), 0) AS electronic_share
+FROM (SELECT DISTINCT * FROM toll_traffic)
+WHERE ezpass_amounts IS NOT NULL AND toll_amounts IS NOT NULL AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOLL_SPIKE_WINDOW_SQL = """
+WITH r AS (SELECT *, CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS d FROM toll_traffic)
+SELECT d AS date, CAST(sum(ezpass_amounts) + sum(toll_amounts) AS BIGINT) AS vehicles, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (d) FROM r r2 WHERE r2.d = r.d)) AS distinct_rows
+FROM r WHERE d > DATE '2020-09-10' AND d < DATE '2020-09-23' GROUP BY d
+"""

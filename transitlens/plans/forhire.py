@@ -199,3 +199,85 @@ def fhv_yoy_positional_query(spark: SparkSession, folder: str) -> DataFrame:
     return fhv_yoy_positional(read_table(spark, folder, "fhv_trips"))
 
 
+
+
+# Reference SQL (DuckDB).  split_part(text, ' ', 1) is the text before the first
+# space, the whole text without one, and NULL for NULL.
+FOR_HIRE_RIDES_SQL = """
+SELECT split_part(pickup_datetime, ' ', 1) AS day, count(*) AS rides FROM fhv_trips GROUP BY 1
+"""
+
+FHV_COMPLETE_RIDES_SQL = """
+SELECT split_part(pickup_datetime, ' ', 1) AS day, count(*) AS rides FROM fhv_trips
+WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+  AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+GROUP BY 1
+"""
+
+BASE_DAILY_RIDES_SQL = """
+SELECT upper(trim(dispatching_base_num, ' ' || chr(9))) AS base,
+       CAST(try_strptime(split_part(pickup_datetime, ' ', 1), '%Y-%m-%d') AS DATE) AS date, count(*) AS rides
+FROM fhv_trips WHERE try_strptime(split_part(pickup_datetime, ' ', 1), '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ZONE_DAILY_PICKUPS_SQL = """
+SELECT z.borough, CAST(try_strptime(split_part(t.pickup_datetime, ' ', 1), '%Y-%m-%d') AS DATE) AS date,
+       count(*) AS pickups
+FROM fhv_trips t LEFT JOIN taxi_zones z ON z.location_id = t.pu_location_id
+WHERE try_strptime(split_part(t.pickup_datetime, ' ', 1), '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BOROUGH_MONTHLY_YOY_SQL = """
+WITH m AS (
+  SELECT z.borough,
+         CAST(date_trunc('month', try_strptime(split_part(t.pickup_datetime, ' ', 1), '%Y-%m-%d')) AS DATE)
+           AS month_start, count(*) AS pickups
+  FROM fhv_trips t LEFT JOIN taxi_zones z ON z.location_id = t.pu_location_id
+  WHERE try_strptime(split_part(t.pickup_datetime, ' ', 1), '%Y-%m-%d') IS NOT NULL GROUP BY 1, 2)
+SELECT c.borough, c.month_start, c.pickups, p.pickups AS prior_pickups,
+       (c.pickups - p.pickups) * 100.0 / nullif(p.pickups, 0) AS change_pct
+FROM m c LEFT JOIN m p ON p.borough IS NOT DISTINCT FROM c.borough
+  AND p.month_start = CAST(c.month_start - INTERVAL 12 MONTH AS DATE)
+WHERE year(c.month_start) = 2020
+"""
+
+FHV_MONTHLY_BY_YEAR_SQL = """
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS rides
+FROM (SELECT try_strptime(split_part(pickup_datetime, ' ', 1), '%Y-%m-%d') AS d FROM fhv_trips)
+WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+FHV_MONTH_YEAR_PIVOT_SQL = """
+WITH d AS (SELECT try_strptime(split_part(pickup_datetime, ' ', 1), '%Y-%m-%d') AS d FROM fhv_trips),
+m AS (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13))
+SELECT m.month,
+       (SELECT nullif(count(*), 0) FROM d WHERE year(d) = 2019 AND month(d) = m.month) AS rides_2019,
+       (SELECT nullif(count(*), 0) FROM d WHERE year(d) = 2020 AND month(d) = m.month) AS rides_2020
+FROM m
+"""
+
+FHV_TRIP_VALIDATION_SQL = """
+WITH t AS (SELECT pickup_datetime AS raw, try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pu,
+                  try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS dropoff FROM fhv_trips)
+SELECT CASE WHEN raw IS NULL THEN 'null_pickup'
+            WHEN pu IS NULL THEN 'bad_pickup'
+            WHEN pu < TIMESTAMP '2019-01-01 00:00:00' OR pu > TIMESTAMP '2020-12-31 23:59:59' THEN 'out_of_span'
+            WHEN dropoff IS NOT NULL AND dropoff < pu THEN 'dropoff_before_pickup'
+            ELSE 'ok' END AS reason, count(*) AS rows
+FROM t GROUP BY 1
+"""
+
+FHV_YOY_POSITIONAL_SQL = """
+WITH r AS (SELECT CAST(try_strptime(split_part(pickup_datetime, ' ', 1), '%Y-%m-%d') AS DATE) AS date,
+                  count(*) AS rides FROM fhv_trips GROUP BY 1),
+p AS (SELECT row_number() OVER (ORDER BY date) - 1 AS ordinal, date, rides FROM r
+      WHERE date BETWEEN DATE '2019-02-01' AND DATE '2019-06-30'),
+c AS (SELECT row_number() OVER (ORDER BY date) - 1 AS ordinal, date, rides FROM r
+      WHERE date BETWEEN DATE '2020-02-01' AND DATE '2020-06-30')
+SELECT CAST(coalesce(p.ordinal, c.ordinal) AS BIGINT) AS ordinal, p.date AS prior_date, p.rides AS prior_rides,
+       c.date AS current_date, c.rides AS current_rides,
+       (c.rides - p.rides) * 100.0 / nullif(p.rides, 0) AS change_pct
+FROM p FULL OUTER JOIN c ON p.ordinal = c.ordinal
+"""

@@ -60,3 +60,35 @@ def outcome_rolling_week(raw: DataFrame, n: int = 7) -> DataFrame:
 
 def outcome_rolling_week_query(spark: SparkSession, folder: str) -> DataFrame:
     return outcome_rolling_week(read_table(spark, folder, "case_counts"))
+
+
+# Reference SQL (DuckDB).
+OUTCOME_SERIES_SQL = """
+SELECT CAST(try_strptime(date_of_interest, '%m/%d/%Y') AS DATE) AS date,
+       arg_max_null(case_count, extract_date) AS case_count,
+       arg_max_null(hospitalized_count, extract_date) AS hospitalized_count,
+       arg_max_null(death_count, extract_date) AS death_count
+FROM case_counts WHERE try_strptime(date_of_interest, '%m/%d/%Y') IS NOT NULL GROUP BY 1
+"""
+
+OUTCOME_MONTH_OF_YEAR_SQL = """
+WITH s AS (SELECT CAST(try_strptime(date_of_interest, '%m/%d/%Y') AS DATE) AS date,
+                  arg_max_null(case_count, extract_date) AS c, arg_max_null(hospitalized_count, extract_date) AS h,
+                  arg_max_null(death_count, extract_date) AS d
+           FROM case_counts WHERE try_strptime(date_of_interest, '%m/%d/%Y') IS NOT NULL GROUP BY 1)
+SELECT CAST(month(date) AS INTEGER) AS month, CAST(sum(c) AS BIGINT) AS case_count,
+       CAST(sum(h) AS BIGINT) AS hospitalized_count, CAST(sum(d) AS BIGINT) AS death_count
+FROM s GROUP BY 1
+"""
+
+OUTCOME_ROLLING_WEEK_SQL = """
+WITH s AS (SELECT CAST(try_strptime(date_of_interest, '%m/%d/%Y') AS DATE) AS date,
+                  arg_max_null(case_count, extract_date) AS c, arg_max_null(hospitalized_count, extract_date) AS h,
+                  arg_max_null(death_count, extract_date) AS d
+           FROM case_counts WHERE try_strptime(date_of_interest, '%m/%d/%Y') IS NOT NULL GROUP BY 1)
+SELECT date,
+  CASE WHEN count(c) OVER w = 7 THEN avg(c) OVER w END AS cases_mean_7,
+  CASE WHEN count(h) OVER w = 7 THEN avg(h) OVER w END AS hospitalized_mean_7,
+  CASE WHEN count(d) OVER w = 7 THEN avg(d) OVER w END AS deaths_mean_7
+FROM s WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

@@ -88,3 +88,41 @@ def pedestrian_monthly_yoy(raw: DataFrame) -> DataFrame:
 
 def pedestrian_monthly_yoy_query(spark: SparkSession, folder: str) -> DataFrame:
     return pedestrian_monthly_yoy(read_table(spark, folder, "pedestrian_counts"))
+
+
+# Reference SQL (DuckDB); %y reads two-digit years 17 to 20 as 2017 to 2020.
+PEDESTRIAN_TOTALS_SQL = """
+WITH r AS (SELECT CAST(try_strptime(split_part(hour_beginning, ' ', 1), '%m/%d/%y') AS DATE) AS d, pedestrians
+           FROM pedestrian_counts),
+k AS (SELECT * FROM r WHERE d IS NOT NULL AND year(d) BETWEEN 2017 AND 2020)
+SELECT 'day' AS grain, d AS period_start, CAST(sum(pedestrians) AS BIGINT) AS pedestrians FROM k GROUP BY d
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', d) AS DATE), CAST(sum(pedestrians) AS BIGINT) FROM k GROUP BY 2
+"""
+
+PEDESTRIAN_HOURLY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM pedestrian_counts),
+t AS (SELECT location, try_strptime(hour_beginning, '%m/%d/%y %H:%M') AS ts, pedestrians FROM r)
+SELECT location, CAST(year(ts) AS INTEGER) AS year, CAST(hour(ts) AS INTEGER) AS hour,
+       count(pedestrians) AS readings, avg(pedestrians) AS mean_pedestrians
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2, 3 HAVING count(pedestrians) > 0
+"""
+
+PEDESTRIAN_WEATHER_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM pedestrian_counts),
+t AS (SELECT try_strptime(hour_beginning, '%m/%d/%y %H:%M') AS ts, weather_summary, pedestrians, temperature
+      FROM r)
+SELECT CAST(year(ts) AS INTEGER) AS year, weather_summary, count(pedestrians) AS hours,
+       avg(pedestrians) AS mean_pedestrians, avg(temperature) AS mean_temperature
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+PEDESTRIAN_MONTHLY_YOY_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month_start, CAST(sum(pedestrians) AS BIGINT) AS pedestrians
+           FROM (SELECT CAST(try_strptime(split_part(hour_beginning, ' ', 1), '%m/%d/%y') AS DATE) AS d, pedestrians
+                 FROM pedestrian_counts)
+           WHERE d IS NOT NULL AND year(d) BETWEEN 2017 AND 2020 GROUP BY 1)
+SELECT c.month_start, c.pedestrians, p.pedestrians AS prior_pedestrians,
+       (c.pedestrians - p.pedestrians) * 100.0 / nullif(p.pedestrians, 0) AS change_pct
+FROM m c LEFT JOIN m p ON p.month_start = CAST(c.month_start - INTERVAL 12 MONTH AS DATE)
+"""

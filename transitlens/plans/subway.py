@@ -141,3 +141,46 @@ def subway_yoy_positional_query(spark: SparkSession, folder: str) -> DataFrame:
     return subway_yoy_positional(read_table(spark, folder, "turnstile_readings"))
 
 
+
+
+# Reference SQL (DuckDB).
+TURNSTILE_DEVICE_DAILY_SQL = """
+SELECT unit, scp, CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, count(*) AS readings,
+       max(entries) - min(entries) AS rides, max(entries) - min(entries) >= 1000000 AS over_cap
+FROM turnstile_readings WHERE description = 'REGULAR' AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TURNSTILE_RIDES_SQL = """
+SELECT date, CAST(sum(rides) AS BIGINT) AS rides FROM (
+  SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, max(entries) - min(entries) AS rides
+  FROM turnstile_readings WHERE description = 'REGULAR' AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+  GROUP BY unit, scp, 1)
+WHERE rides < 1000000 GROUP BY date
+"""
+
+TURNSTILE_STATION_DAILY_SQL = """
+SELECT station, date, CAST(sum(rides) AS BIGINT) AS rides, count(*) AS devices FROM (
+  SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, max(entries) - min(entries) AS rides,
+         min(trim(station)) AS station
+  FROM turnstile_readings WHERE description = 'REGULAR' AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+  GROUP BY unit, scp, 1)
+WHERE rides < 1000000 GROUP BY station, date
+"""
+
+TURNSTILE_COUNTER_ANOMALIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM turnstile_readings WHERE description = 'REGULAR'),
+s AS (SELECT unit, scp, CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, entries,
+             lag(entries) OVER (PARTITION BY unit, scp, date ORDER BY time, entries) AS prev FROM r)
+SELECT unit, scp, date, count(*) FILTER (WHERE entries < prev) AS drops, min(entries) AS min_entries,
+       max(entries) AS max_entries
+FROM s GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE entries < prev) >= 1
+"""
+
+SUBWAY_MONTH_OF_YEAR_SQL = """
+SELECT CAST(month(date) AS INTEGER) AS month, CAST(sum(rides) AS BIGINT) AS rides FROM (
+  SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, max(entries) - min(entries) AS rides
+  FROM turnstile_readings WHERE description = 'REGULAR' AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+  GROUP BY unit, scp, 1)
+WHERE rides < 1000000 GROUP BY 1
+"""

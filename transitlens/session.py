@@ -52,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+
+    Cuts the lineage before iterative work (model fitting makes many passes
+    over its input), and the written files survive executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
