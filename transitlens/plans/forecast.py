@@ -215,9 +215,9 @@ def polynomial_features_query(spark: SparkSession, folder: str) -> DataFrame:
 def polynomial_sweep(prep: Prepared, degrees=(2, 3, 4, 5)) -> DataFrame:
     """Test MSE of least squares on all monomials up to each degree.
 
-    Degrees whose monomial count reaches the training row count are
-    underdetermined; Spark then falls back to an iterative solver, so their
-    errors are reported but not comparable.
+    A degree is well posed when its monomials plus the intercept number no
+    more than the training rows; otherwise the system is underdetermined, no
+    unique fit exists and its error is reported as NULL instead of fitting.
     """
     spark = prep.scaled.sparkSession
     out = []
@@ -225,12 +225,15 @@ def polynomial_sweep(prep: Prepared, degrees=(2, 3, 4, 5)) -> DataFrame:
     for d in degrees:
         terms = monomials(FEATURES, d)
         names = ["*".join(m) for m in terms]
-        expanded = prep.scaled.select("date", "label", "is_test",
-                                      *[monomial_column(m).alias(n) for m, n in zip(terms, names)])
-        model = fit_single(expanded.where(~F.col("is_test")), names, "linear")
-        test = model.transform(expanded.where(F.col("is_test")))
-        mse = test.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
-        out.append((d, len(names), train_rows, mse, len(names) + 1 <= train_rows))
+        well_posed = len(names) + 1 <= train_rows
+        mse = None
+        if well_posed:
+            expanded = prep.scaled.select("date", "label", "is_test",
+                                          *[monomial_column(m).alias(n) for m, n in zip(terms, names)])
+            model = fit_single(expanded.where(~F.col("is_test")), names, "linear")
+            test = model.transform(expanded.where(F.col("is_test")))
+            mse = test.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
+        out.append((d, len(names), train_rows, mse, well_posed))
     return spark.createDataFrame(out, "degree int, terms int, train_rows long, mse double, well_posed boolean")
 
 

@@ -55,10 +55,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    Cuts the lineage before iterative work (model fitting makes many passes
-    over its input), and the written files survive executor loss.
+    Cuts the lineage before iterative or self-overwriting work (model
+    fitting makes many passes over its input; a partition rewrite must not
+    read the files it replaces).  Unlike ``checkpoint()``, which computes its
+    input twice unless cached, this is one job, and the files survive
+    executor loss.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

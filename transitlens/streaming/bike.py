@@ -17,7 +17,7 @@ from transitlens.streaming.runner import file_stream, run_available
 from transitlens.streaming.tables import read_keyed, upsert_partitions
 
 DAILY_SCHEMA = "date date, trips long, seconds long, month date"
-MONTHLY_SCHEMA = "month_start date, trips long, seconds long"
+SERIES_SCHEMA = "grain string, period_start date, trips long, seconds long, month date"
 
 
 def _distinct_daily(trips: DataFrame) -> DataFrame:
@@ -27,25 +27,43 @@ def _distinct_daily(trips: DataFrame) -> DataFrame:
 
 
 def run_bike_stream(spark: SparkSession, source_glob: str, schema, daily_table: str, checkpoint: str,
-                    monthly_table: str | None = None, max_files_per_trigger: int = 1) -> None:
-    """Distinct trips and trip seconds per start day, merged into ``daily_table``.
-
-    With ``monthly_table``, each batch also recomputes the months whose days
-    it changed, from the daily table, so both series are written after every
-    batch and only the touched periods are rewritten.
-    """
+                    max_files_per_trigger: int = 1) -> None:
+    """Distinct trips and trip seconds per start day, merged into ``daily_table``."""
     daily = _distinct_daily(file_stream(spark, source_glob, schema, max_files_per_trigger))
 
     def merge(batch: DataFrame, epoch: int) -> None:
         changes = batch.withColumn("month", month_start("date"))
         upsert_partitions(spark, changes, daily_table, ["date"], "month", DAILY_SCHEMA)
-        if monthly_table is None:
-            return
-        months = [r[0] for r in changes.select("month").distinct().collect()]
-        stored = read_keyed(spark, daily_table, DAILY_SCHEMA).where(F.col("month").isin(months))
-        rolled = stored.groupBy(F.col("month").alias("month_start")).agg(
-            F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds"))
-        upsert_partitions(spark, rolled, monthly_table, ["month_start"], "month_start", MONTHLY_SCHEMA)
+
+    run_available(daily, merge, checkpoint)
+
+
+def _with_month_totals(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Daily rows of the touched months (changed days replaced) and their month rows."""
+    days = existing.where(F.col("grain") == "day")
+    kept = days.join(incoming.select("period_start"), "period_start", "left_anti")
+    merged_days = kept.unionByName(incoming)
+    months = merged_days.groupBy("month").agg(F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds"))
+    month_rows = months.select(F.lit("month").alias("grain"), F.col("month").alias("period_start"),
+                               "trips", "seconds", "month")
+    return merged_days.unionByName(month_rows)
+
+
+def run_bike_series_stream(spark: SparkSession, source_glob: str, schema, series_table: str, checkpoint: str,
+                           max_files_per_trigger: int = 1) -> None:
+    """Daily and monthly bike series kept in one table, partitioned by month.
+
+    A month's partition holds its daily rows and its monthly row, so each
+    batch rewrites exactly the months whose days it changed, and every write
+    leaves the monthly rows equal to the sum of their days.
+    """
+    daily = _distinct_daily(file_stream(spark, source_glob, schema, max_files_per_trigger))
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        changes = batch.select(F.lit("day").alias("grain"), F.col("date").alias("period_start"),
+                               "trips", "seconds", month_start("date").alias("month"))
+        upsert_partitions(spark, changes, series_table, ["grain", "period_start"], "month", SERIES_SCHEMA,
+                          combine=_with_month_totals)
 
     run_available(daily, merge, checkpoint)
 
@@ -55,11 +73,7 @@ def read_bike_daily(spark: SparkSession, daily_table: str) -> DataFrame:
     return d.select("date", "trips", seconds_to_hours("seconds").alias("hours"))
 
 
-def read_bike_series(spark: SparkSession, daily_table: str, monthly_table: str) -> DataFrame:
-    """Both tables in the long ``(grain, period_start, trips, hours)`` layout."""
-    d = read_keyed(spark, daily_table, DAILY_SCHEMA)
-    m = read_keyed(spark, monthly_table, MONTHLY_SCHEMA)
-    return (d.select(F.lit("day").alias("grain"), F.col("date").alias("period_start"), "trips",
-                     seconds_to_hours("seconds").alias("hours"))
-            .unionByName(m.select(F.lit("month").alias("grain"), F.col("month_start").alias("period_start"),
-                                  "trips", seconds_to_hours("seconds").alias("hours"))))
+def read_bike_series(spark: SparkSession, series_table: str) -> DataFrame:
+    """The series table in the long ``(grain, period_start, trips, hours)`` layout."""
+    s = read_keyed(spark, series_table, SERIES_SCHEMA)
+    return s.select("grain", "period_start", "trips", seconds_to_hours("seconds").alias("hours"))

@@ -52,7 +52,8 @@ def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys:
     else:
         kept = existing.alias("e").join(incoming.select(*keys).alias("i"), _null_safe_keys(keys), "left_anti")
         merged = kept.select(*cols).unionByName(incoming)
-    merged = materialize(merged)
+    # One task per table partition: each rewritten partition is one file.
+    merged = materialize(merged.repartition(partition))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
     changes.unpersist()
