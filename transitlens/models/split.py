@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def test_flag(key: Column | str, seed: int = 4, test_fraction: float = 0.3) -> Column:
+def holdout_flag(key: Column | str, seed: int = 4, test_fraction: float = 0.3) -> Column:
     """True for about ``test_fraction`` of keys.
 
     The first 32 bits of ``md5("<seed>:<key text>")`` as a fraction of 2^32;

@@ -19,7 +19,7 @@ from transitlens.models.ols import coefficient_table, diagnostics
 from transitlens.models.regressors import (MODEL_COLUMNS, fit_single, monomial_column, monomials,
                                            voting_pipeline)
 from transitlens.models.scaling import Bounds, fit_bounds, minmax_inverse, minmax_scale
-from transitlens.models.split import test_flag
+from transitlens.models.split import holdout_flag
 from transitlens.operators.stats import long_form
 from transitlens.plans.panel import FEATURES, Feeds, forecast_dataset, indicator_panel, smoothed_with_label
 from transitlens.session import materialize
@@ -44,7 +44,7 @@ def prepare(spark: SparkSession, folder: str, seed: int = SEED) -> Prepared:
     panel = materialize(indicator_panel(Feeds.from_folder(spark, folder)))
     dataset = materialize(forecast_dataset(panel))
     scaled, bounds = minmax_scale(dataset, SCALED)
-    scaled = scaled.withColumn("is_test", test_flag("date", seed, TEST_FRACTION))
+    scaled = scaled.withColumn("is_test", holdout_flag("date", seed, TEST_FRACTION))
     return Prepared(panel, dataset, scaled, bounds)
 
 
@@ -58,7 +58,7 @@ def panel_minmax_scaled_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_split(dataset: DataFrame, seed: int = SEED) -> DataFrame:
-    return dataset.select("date", test_flag("date", seed, TEST_FRACTION).alias("is_test"))
+    return dataset.select("date", holdout_flag("date", seed, TEST_FRACTION).alias("is_test"))
 
 
 def forecast_split_query(spark: SparkSession, folder: str) -> DataFrame:
