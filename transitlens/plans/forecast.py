@@ -144,10 +144,17 @@ def model_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_next_week(prep: Prepared, model: PipelineModel | None = None) -> DataFrame:
-    """Forecasts for dates whose case count a week later is not yet known."""
+    """Forecasts for the latest dates, whose case count a week later is not yet known.
+
+    These are the rows after the last labelled row: all seven feature means
+    present and no case count seven rows later.  Earlier unlabelled rows
+    (before the outcome feed starts) are not pending forecasts.
+    """
     model = model or fit_voting(prep)
     rows = smoothed_with_label(prep.panel)
-    pending = rows.where(F.col("label").isNull())
+    last_known = rows.where(F.col("label").isNotNull()).select(F.max("date")).scalar()
+    pending = rows.where(F.col("label").isNull()
+                         & (F.col("date") > F.coalesce(last_known, F.lit("0001-01-01").cast("date"))))
     for c in FEATURES:
         pending = pending.where(F.col(c).isNotNull())
     scaled, _ = minmax_scale(pending, FEATURES, prep.bounds)
