@@ -1,4 +1,4 @@
-"""Each deterministic job against its reference SQL, on clean and on odd data."""
+"""Each deterministic job against its equivalent SQL, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -59,10 +59,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, sql, keys):
+def test_matches_equivalent_sql(spark, sf001, name, query, sql, keys):
     assert_same(query(spark, sf001), duck(sf001, sql), keys)
 
 
 @pytest.mark.parametrize("name,query,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql, keys):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd, name, query, sql, keys):
     assert_same(query(spark, odd), duck(odd, sql), keys)

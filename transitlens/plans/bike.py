@@ -206,7 +206,8 @@ def busiest_start_stations_query(spark: SparkSession, folder: str) -> DataFrame:
                                   read_table(spark, folder, "bike_stations"))
 
 
-# Reference SQL (DuckDB) for the deterministic bike jobs, over the raw tables.
+# Equivalent DuckDB SQL for the deterministic bike jobs over the raw tables; the tests
+# compare each job with it.
 BIKE_ACTIVITY_SQL = """
 WITH trips AS (SELECT DISTINCT * FROM bike_trips),
 daily AS (SELECT CAST(starttime AS DATE) AS d, count(*) AS trips, sum(tripduration) AS secs

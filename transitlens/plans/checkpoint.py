@@ -60,7 +60,8 @@ def checkpoint_yoy_weekday_query(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint_yoy_weekday(read_table(spark, folder, "checkpoint_throughput"))
 
 
-# Reference SQL (DuckDB).  DuckDB's %m and %d accept padded and unpadded text.
+# Equivalent DuckDB SQL over the raw tables; the tests compare each job with it.
+# DuckDB's %m and %d accept padded and unpadded text.
 CHECKPOINT_TRAVELERS_SQL = """
 WITH rows AS (SELECT DISTINCT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS d,
                      total_traveler_throughput AS cur,

@@ -129,7 +129,7 @@ def toll_spike_window_query(spark: SparkSession, folder: str) -> DataFrame:
     return toll_spike_window(read_table(spark, folder, "toll_traffic"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL over the raw tables; the tests compare each job with it.
 CROSSING_TRAFFIC_SQL = """
 WITH r AS (SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS d, ezpass_amounts, toll_amounts
            FROM toll_traffic)

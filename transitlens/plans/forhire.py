@@ -201,8 +201,9 @@ def fhv_yoy_positional_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB).  split_part(text, ' ', 1) is the text before the first
-# space, the whole text without one, and NULL for NULL.
+# Equivalent DuckDB SQL over the raw tables; the tests compare each job with it.
+# split_part(text, ' ', 1) is the text before the first space, the whole text
+# without one, and NULL for NULL.
 FOR_HIRE_RIDES_SQL = """
 SELECT split_part(pickup_datetime, ' ', 1) AS day, count(*) AS rides FROM fhv_trips GROUP BY 1
 """

@@ -62,7 +62,7 @@ def outcome_rolling_week_query(spark: SparkSession, folder: str) -> DataFrame:
     return outcome_rolling_week(read_table(spark, folder, "case_counts"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL over the raw tables; the tests compare each job with it.
 OUTCOME_SERIES_SQL = """
 SELECT CAST(try_strptime(date_of_interest, '%m/%d/%Y') AS DATE) AS date,
        arg_max_null(case_count, extract_date) AS case_count,

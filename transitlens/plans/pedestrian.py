@@ -90,7 +90,8 @@ def pedestrian_monthly_yoy_query(spark: SparkSession, folder: str) -> DataFrame:
     return pedestrian_monthly_yoy(read_table(spark, folder, "pedestrian_counts"))
 
 
-# Reference SQL (DuckDB); %y reads two-digit years 17 to 20 as 2017 to 2020.
+# Equivalent DuckDB SQL over the raw tables, compared with each job in the tests;
+# %y reads two-digit years 17 to 20 as 2017 to 2020.
 PEDESTRIAN_TOTALS_SQL = """
 WITH r AS (SELECT CAST(try_strptime(split_part(hour_beginning, ' ', 1), '%m/%d/%y') AS DATE) AS d, pedestrians
            FROM pedestrian_counts),

@@ -82,15 +82,22 @@ FEED_TYPES = {
 }
 
 
-def write_feed_csv(df: DataFrame, path: str, by_month_of: str | None = None) -> None:
-    """Headed CSV copy of a feed; optionally one file per month of a time column.
-
-    Text keeps leading and trailing spaces and empty strings apart from NULL,
-    and wall-clock times keep their full precision.
+def write_feed_csv(df: DataFrame, path: str, by_month_of: str | None = None, files_per_month: int = 1) -> None:
+    """Headed CSV copy of a feed; optionally split by month of a time column.
+
+    With ``by_month_of`` each month is a folder holding ``files_per_month``
+    files (one by default, as monthly feed files arrive); raise it for large
+    months so that more than one task writes each month.  Text keeps leading
+    and trailing spaces and empty strings apart from NULL, and wall-clock
+    times keep their full precision.
     """
     w = df
     if by_month_of:
-        w = df.withColumn("start_month", F.date_format(month_start(by_month_of), "yyyy-MM")).repartition("start_month")
+        w = df.withColumn("start_month", F.date_format(month_start(by_month_of), "yyyy-MM"))
+        if files_per_month > 1:
+            w = w.repartition("start_month", F.pmod(F.xxhash64(*df.columns), F.lit(files_per_month)))
+        else:
+            w = w.repartition("start_month")
     writer = (w.write.mode("overwrite").option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("emptyValue", '""').option("nullValue", "")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.dates import month_start, us_date
 from transitlens.functions.numeric import series_line
-from transitlens.operators.aggregate import COUNTER_CAP, month_of_year_sum
+from transitlens.operators.aggregate import COUNTER_CAP, month_of_year_sum, pivot_years, year_month_sum
 from transitlens.operators.clean import dedup_rows, filter_status
 from transitlens.operators.compare import yoy_positional
 from transitlens.operators.windows import trailing_mean
@@ -143,7 +143,36 @@ def subway_yoy_positional_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB).
+
+def subway_month_year_pivot(raw: DataFrame, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
+    """Subway rides per month number, one column per year, for the seasonal view."""
+    series = turnstile_rides(raw)
+    monthly = year_month_sum(series, ["rides"])
+    return pivot_years(monthly, "rides", list(years), "rides_")
+
+
+def subway_month_year_pivot_query(spark: SparkSession, folder: str) -> DataFrame:
+    return subway_month_year_pivot(read_table(spark, folder, "turnstile_readings"))
+
+
+def subway_smoothed_yoy(raw: DataFrame, n: int = 7, prior_year: int = 2019, current_year: int = 2020) -> DataFrame:
+    """Seven-row means of each year's daily rides, paired row by row.
+
+    Each year is smoothed within itself (its first six rows have no mean),
+    then the two smoothed series are numbered and paired by position.
+    """
+    series = turnstile_rides(raw)
+    out = []
+    for year in (prior_year, current_year):
+        one = series.where(F.year("date") == year)
+        out.append(one.select("date", trailing_mean("rides", n).alias("rides_mean")))
+    return yoy_positional(out[0], out[1], "rides_mean")
+
+
+def subway_smoothed_yoy_query(spark: SparkSession, folder: str) -> DataFrame:
+    return subway_smoothed_yoy(read_table(spark, folder, "turnstile_readings"))
+
+# Equivalent DuckDB SQL over the raw tables; the tests compare each job with it.
 TURNSTILE_DEVICE_DAILY_SQL = """
 SELECT unit, scp, CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, count(*) AS readings,
        max(entries) - min(entries) AS rides, max(entries) - min(entries) >= 1000000 AS over_cap

@@ -7,7 +7,6 @@ aggregated series whose length the calendar bounds.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
