@@ -155,3 +155,15 @@ def test_error_units_are_not_inverse_scaled(spark):
     assert row["mse_cases"] == pytest.approx(10_000.0)
     assert row["rmse_cases"] == pytest.approx(100.0)
     assert row["mae_cases"] <= row["rmse_cases"] + 1e-9
+
+
+def test_counter_drops_count_only_between_times(spark):
+    from transitlens.plans.subway import turnstile_counter_anomalies
+    rows = [_reading("R1", "00", "01/01/2020", "04:00:00", 500), _reading("R1", "00", "01/01/2020", "08:00:00", 20),
+            _reading("R1", "00", "01/01/2020", "08:00:00", 10), _reading("R1", "00", "01/01/2020", "08:00:00", 10),
+            _reading("R1", "00", "01/01/2020", "12:00:00", 30), _reading("R1", "00", "01/01/2020", "16:00:00", 25),
+            _reading("R2", "00", "01/01/2020", "04:00:00", 7), _reading("R2", "00", "01/01/2020", "04:00:00", 3),
+            _reading("R2", "00", "01/01/2020", "08:00:00", 9)]
+    out = [r.asDict() for r in turnstile_counter_anomalies(spark.createDataFrame(rows, TURNSTILE)).collect()]
+    assert out == [{"unit": "R1", "scp": "00", "date": dt.date(2020, 1, 1), "drops": 2,
+                    "min_entries": 10, "max_entries": 500}]

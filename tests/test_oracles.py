@@ -66,3 +66,13 @@ def test_matches_equivalent_sql(spark, sf001, name, query, sql, keys):
 @pytest.mark.parametrize("name,query,sql,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_equivalent_sql_on_odd_rows(spark, odd, name, query, sql, keys):
     assert_same(query(spark, odd), duck(odd, sql), keys)
+
+
+def test_counter_anomalies_at_larger_scale(spark):
+    """The smaller tables hold no counter drops; this scale does."""
+    import os
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    got = subway.turnstile_counter_anomalies_query(spark, folder)
+    want = duck(folder, subway.TURNSTILE_COUNTER_ANOMALIES_SQL)
+    assert len(want) > 0
+    assert_same(got, want, ["unit", "scp", "date"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from transitlens.functions.dates import month_start, us_date
 from transitlens.functions.numeric import series_line
 from transitlens.operators.aggregate import COUNTER_CAP, month_of_year_sum, pivot_years, year_month_sum
-from transitlens.operators.clean import dedup_rows, filter_status
+from transitlens.operators.clean import filter_status
 from transitlens.operators.compare import yoy_positional
 from transitlens.operators.windows import trailing_mean
 from transitlens.sources.sinks import sink_text
@@ -69,15 +69,23 @@ def series_text_export_query(spark: SparkSession, folder: str) -> DataFrame:
 def turnstile_counter_anomalies(raw: DataFrame) -> DataFrame:
     """Device-days whose entries counter goes down at least once during the day.
 
-    Readings are ordered by time text, then entries; the window partitions by
-    device-day, whose size a day's readings bound.
+    Readings are ordered by time text, then entries.  Readings sharing a time
+    are in ascending entries order, so a drop can only occur where the time
+    changes: the first (smallest) reading of a time is below the last
+    (largest) reading of the previous time.  The readings are therefore first
+    reduced to the smallest and largest entries per device, day and time
+    (a map-side combined aggregation, so a device with a huge share of rows
+    cannot skew it), and the window runs over distinct times, which a day's
+    clock bounds.  Exact repeated rows share time and entries, so they change
+    neither the drops nor the day's smallest and largest entries.
     """
-    rows = dedup_rows(_regular(raw).drop("day")).withColumn("day", us_date("date"))
-    w = Window.partitionBy(*DEVICE, "day").orderBy("time", "entries")
-    stepped = rows.select(*DEVICE, "day", "entries", F.lag("entries").over(w).alias("prev"))
+    rows = _regular(raw)
+    per_time = rows.groupBy(*DEVICE, "day", "time").agg(F.min("entries").alias("lo"), F.max("entries").alias("hi"))
+    w = Window.partitionBy(*DEVICE, "day").orderBy("time")
+    stepped = per_time.select(*DEVICE, "day", "lo", "hi", F.lag("hi").over(w).alias("prev_hi"))
     per = stepped.groupBy(*DEVICE, F.col("day").alias("date")).agg(
-        F.count(F.when(F.col("entries") < F.col("prev"), True)).alias("drops"),
-        F.min("entries").alias("min_entries"), F.max("entries").alias("max_entries"))
+        F.count(F.when(F.col("lo") < F.col("prev_hi"), True)).alias("drops"),
+        F.min("lo").alias("min_entries"), F.max("hi").alias("max_entries"))
     return per.where(F.col("drops") >= 1)
 
 
