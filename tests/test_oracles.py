@@ -34,6 +34,15 @@ CASES = [
     ("turnstile_counter_anomalies", subway.turnstile_counter_anomalies_query,
      subway.TURNSTILE_COUNTER_ANOMALIES_SQL, ["unit", "scp", "date"]),
     ("subway_month_of_year", subway.subway_month_of_year_query, subway.SUBWAY_MONTH_OF_YEAR_SQL, ["month"]),
+    ("subway_rolling_mean", subway.subway_rolling_mean_query, subway.SUBWAY_ROLLING_MEAN_SQL, ["date"]),
+    ("subway_yoy_positional", subway.subway_yoy_positional_query, subway.SUBWAY_YOY_POSITIONAL_SQL, ["ordinal"]),
+    ("series_text_export", subway.series_text_export_query, subway.SERIES_TEXT_EXPORT_SQL, ["line"]),
+    ("turnstile_busiest_stations", subway.turnstile_busiest_stations_query, subway.TURNSTILE_BUSIEST_STATIONS_SQL,
+     ["month_start", "rank"]),
+    ("station_rolling_week", bike.station_rolling_week_query, bike.STATION_ROLLING_WEEK_SQL,
+     ["start_station_id", "date"]),
+    ("station_monthly_yoy", bike.station_monthly_yoy_query, bike.STATION_MONTHLY_YOY_SQL,
+     ["start_station_id", "month_start"]),
     ("for_hire_rides", forhire.for_hire_rides_query, forhire.FOR_HIRE_RIDES_SQL, ["day"]),
     ("fhv_complete_rides", forhire.fhv_complete_rides_query, forhire.FHV_COMPLETE_RIDES_SQL, ["day"]),
     ("base_daily_rides", forhire.base_daily_rides_query, forhire.BASE_DAILY_RIDES_SQL, ["base", "date"]),

@@ -36,3 +36,16 @@ def test_sql_over_views(spark):
     days = spark.createDataFrame([(dt.date(2020, 1, 1), 3), (dt.date(2020, 1, 2), 4)], "date date, rides long")
     out = sql_over_views(spark, "SELECT sum(rides) AS r FROM days WHERE date > DATE '2020-01-01'", days=days)
     assert out.select(F.col("r")).first()[0] == 4
+
+
+def test_combine_runs_on_the_first_write(spark, scratch):
+    path = f"{scratch}/c"
+
+    def add_total(stored, incoming):
+        rows = stored.where(F.col("k") != "total").unionByName(incoming)
+        total = rows.groupBy("p").agg(F.lit("total").alias("k"), F.sum("v").alias("v"))
+        return rows.unionByName(total.select("k", "v", "p"))
+
+    upsert_partitions(spark, spark.createDataFrame([("a", 1, "x"), ("b", 2, "x")], SCHEMA), path, ["k"], "p",
+                      SCHEMA, combine=add_total)
+    assert ("total", 3, "x") in _table(spark, path)

@@ -269,3 +269,20 @@ SELECT c.month_start, c.trips, p.trips AS prior_trips,
        c.hours, p.hours AS prior_hours, (c.hours - p.hours) * 100.0 / nullif(p.hours, 0) AS hours_change_pct
 FROM m c LEFT JOIN m p ON p.month_start = CAST(c.month_start - INTERVAL 12 MONTH AS DATE)
 """
+
+STATION_ROLLING_WEEK_SQL = """
+WITH d AS (SELECT start_station_id, CAST(starttime AS DATE) AS date, count(*) AS trips
+           FROM (SELECT DISTINCT * FROM bike_trips) WHERE start_station_id IS NOT NULL GROUP BY 1, 2)
+SELECT start_station_id, date, trips,
+       CASE WHEN count(*) OVER w = 7 THEN avg(trips) OVER w END AS trips_mean_7
+FROM d WINDOW w AS (PARTITION BY start_station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+STATION_MONTHLY_YOY_SQL = """
+WITH m AS (SELECT start_station_id, CAST(date_trunc('month', starttime) AS DATE) AS month_start, count(*) AS trips
+           FROM (SELECT DISTINCT * FROM bike_trips) WHERE start_station_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.start_station_id, c.month_start, c.trips, p.trips AS prior_trips,
+       (c.trips - p.trips) * 100.0 / nullif(p.trips, 0) AS change_pct
+FROM m c LEFT JOIN m p ON p.start_station_id = c.start_station_id
+  AND p.month_start = CAST(c.month_start - INTERVAL 12 MONTH AS DATE)
+"""

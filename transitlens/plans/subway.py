@@ -221,3 +221,46 @@ SELECT CAST(month(date) AS INTEGER) AS month, CAST(sum(rides) AS BIGINT) AS ride
   GROUP BY unit, scp, 1)
 WHERE rides < 1000000 GROUP BY 1
 """
+
+_DAILY_RIDES_CTE = """
+daily AS (
+  SELECT date, CAST(sum(rides) AS BIGINT) AS rides FROM (
+    SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, max(entries) - min(entries) AS rides
+    FROM turnstile_readings WHERE description = 'REGULAR' AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+    GROUP BY unit, scp, 1)
+  WHERE rides < 1000000 GROUP BY date)
+"""
+
+SUBWAY_ROLLING_MEAN_SQL = "WITH " + _DAILY_RIDES_CTE + """
+SELECT date, rides,
+       CASE WHEN count(*) OVER w = 7 THEN avg(rides) OVER w END AS rides_mean_7
+FROM daily WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+SUBWAY_YOY_POSITIONAL_SQL = "WITH " + _DAILY_RIDES_CTE + """,
+p AS (SELECT row_number() OVER (ORDER BY date) - 1 AS ordinal, date, rides FROM daily WHERE year(date) = 2019),
+c AS (SELECT row_number() OVER (ORDER BY date) - 1 AS ordinal, date, rides FROM daily WHERE year(date) = 2020)
+SELECT CAST(coalesce(p.ordinal, c.ordinal) AS BIGINT) AS ordinal, p.date AS prior_date, p.rides AS prior_rides,
+       c.date AS current_date, c.rides AS current_rides,
+       (c.rides - p.rides) * 100.0 / nullif(p.rides, 0) AS change_pct
+FROM p FULL OUTER JOIN c ON p.ordinal = c.ordinal
+"""
+
+SERIES_TEXT_EXPORT_SQL = "WITH " + _DAILY_RIDES_CTE + """
+SELECT strftime(date, '%Y-%m-%d') || ', ' || CAST(rides AS VARCHAR) AS line FROM daily
+"""
+
+TURNSTILE_BUSIEST_STATIONS_SQL = """
+WITH d AS (
+  SELECT station, date, sum(rides) AS rides FROM (
+    SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date, max(entries) - min(entries) AS rides,
+           min(trim(station)) AS station
+    FROM turnstile_readings WHERE description = 'REGULAR' AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+    GROUP BY unit, scp, 1)
+  WHERE rides < 1000000 GROUP BY station, date),
+m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, station, CAST(sum(rides) AS BIGINT) AS rides
+      FROM d GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY rides DESC, station) AS INTEGER) AS rank
+      FROM m)
+SELECT month_start, rank, station, rides FROM r WHERE rank <= 10
+"""

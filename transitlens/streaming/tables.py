@@ -45,10 +45,11 @@ def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys:
         existing = existing.where(cond)
     cols = [c.split()[0].strip("`") for c in schema.split(",")]
     incoming = changes.select(*cols)
-    if existing is None:
+    if combine is not None:
+        stored = existing if existing is not None else spark.createDataFrame([], schema)
+        merged = combine(stored.select(*cols), incoming)
+    elif existing is None:
         merged = incoming
-    elif combine is not None:
-        merged = combine(existing.select(*cols), incoming)
     else:
         kept = existing.alias("e").join(incoming.select(*keys).alias("i"), _null_safe_keys(keys), "left_anti")
         merged = kept.select(*cols).unionByName(incoming)
