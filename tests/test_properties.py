@@ -147,3 +147,18 @@ def test_scaled_panel_laws(spark, sf001):
     scaled = forecast.panel_minmax_scaled_query(spark, sf001).toPandas()
     for c in [*FEATURES, "label"]:
         assert scaled[c].min() == pytest.approx(0.0) and scaled[c].max() == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("query", [forhire.fhv_trip_minutes_quantiles_query, bike.bike_activity_query,
+                                   forhire.fhv_trip_validation_query])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, query):
+    from transitlens.plans import pedestrian
+    queries = [query, pedestrian.pedestrian_hourly_profile_query]
+    for q in queries:
+        utc = sorted(map(tuple, q(spark, sf001).collect()), key=str)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        try:
+            local = sorted(map(tuple, q(spark, sf001).collect()), key=str)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert utc == local

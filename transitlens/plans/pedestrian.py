@@ -50,15 +50,23 @@ def write_pedestrian_totals(totals: DataFrame, daily_path: str, monthly_path: st
 
 
 def _hours(raw: DataFrame) -> DataFrame:
-    """Distinct rows whose ``hour_beginning`` parses, with the parsed time."""
+    """Distinct rows whose ``hour_beginning`` parses, with its year and hour.
+
+    Validity is the strict ``M/d/yy H:mm`` parse; year and hour come from the
+    text itself (the date part and the ``H`` field), so a session time zone
+    with daylight saving cannot move an hour.
+    """
     rows = dedup_rows(raw)
-    ts = F.try_to_timestamp(F.col("hour_beginning"), F.lit(SHORT_DATE_TIME))
-    return rows.withColumn("ts", ts).where(F.col("ts").isNotNull())
+    text = F.col("hour_beginning")
+    valid = F.try_to_timestamp(text, F.lit(SHORT_DATE_TIME)).isNotNull()
+    return (rows.where(valid)
+            .withColumn("year", F.year(short_date(date_prefix(text))))
+            .withColumn("hour", F.regexp_extract(text, r" (\d{1,2}):", 1).cast("int")))
 
 
 def pedestrian_hourly_profile(raw: DataFrame) -> DataFrame:
     """Mean pedestrians per hour of day, per counter location and year."""
-    per = _hours(raw).groupBy("location", F.year("ts").alias("year"), F.hour("ts").alias("hour")).agg(
+    per = _hours(raw).groupBy("location", "year", "hour").agg(
         F.count("pedestrians").alias("readings"), F.avg("pedestrians").alias("mean_pedestrians"))
     return per.where(F.col("readings") > 0)
 
@@ -69,7 +77,7 @@ def pedestrian_hourly_profile_query(spark: SparkSession, folder: str) -> DataFra
 
 def pedestrian_weather_profile(raw: DataFrame) -> DataFrame:
     """Pedestrian volume and temperature by year and weather condition."""
-    return _hours(raw).groupBy(F.year("ts").alias("year"), "weather_summary").agg(
+    return _hours(raw).groupBy("year", "weather_summary").agg(
         F.count("pedestrians").alias("hours"), F.avg("pedestrians").alias("mean_pedestrians"),
         F.avg("temperature").alias("mean_temperature"))
 
