@@ -16,6 +16,9 @@ CASES = [
     ("busiest_start_stations", bike.busiest_start_stations_query, bike.BUSIEST_START_STATIONS_SQL, ["rank"]),
     ("top_routes_monthly", bike.top_routes_monthly_query, bike.TOP_ROUTES_MONTHLY_SQL, ["month_start", "rank"]),
     ("bike_monthly_yoy", bike.bike_monthly_yoy_query, bike.BIKE_MONTHLY_YOY_SQL, ["month_start"]),
+    ("bike_long_trips", bike.bike_long_trips_query, bike.BIKE_LONG_TRIPS_SQL, ["month_start"]),
+    ("station_name_variants", bike.station_name_variants_query, bike.STATION_NAME_VARIANTS_SQL,
+     ["station_id", "trip_name"]),
     ("checkpoint_travelers", checkpoint.checkpoint_travelers_query, checkpoint.CHECKPOINT_TRAVELERS_SQL, ["date"]),
     ("checkpoint_yoy_weekday", checkpoint.checkpoint_yoy_weekday_query, checkpoint.CHECKPOINT_YOY_WEEKDAY_SQL,
      ["date"]),

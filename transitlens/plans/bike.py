@@ -206,6 +206,51 @@ def busiest_start_stations_query(spark: SparkSession, folder: str) -> DataFrame:
                                   read_table(spark, folder, "bike_stations"))
 
 
+
+LONG_TRIP_SECONDS = 86_400  # a trip of a day or more
+
+
+def bike_long_trips(trips: DataFrame, threshold: int = LONG_TRIP_SECONDS) -> DataFrame:
+    """Per month: distinct trips lasting ``threshold`` seconds or more and their share of trip hours.
+
+    A few multi-day trips carry a large share of the hours series, so this is
+    read beside the monthly hours before comparing years.
+    """
+    long_trip = F.col("tripduration") >= F.lit(threshold)
+    monthly = dedup_rows(trips).groupBy(month_start("starttime").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count(F.when(long_trip, True)).alias("long_trips"),
+        F.sum("tripduration").alias("seconds"),
+        F.sum(F.when(long_trip, F.col("tripduration")).otherwise(F.lit(0))).alias("long_seconds"))
+    return monthly.select("month_start", "trips", "long_trips", seconds_to_hours("seconds").alias("hours"),
+                          seconds_to_hours("long_seconds").alias("long_hours"),
+                          safe_ratio("long_seconds", "seconds").alias("long_hours_share"))
+
+
+def bike_long_trips_query(spark: SparkSession, folder: str) -> DataFrame:
+    return bike_long_trips(read_table(spark, folder, "bike_trips"))
+
+
+def station_name_variants(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station names in trips (start or end) that differ from the station list's name.
+
+    One row per listed station id and trip spelling that is not exactly the
+    listed name, with the number of distinct trip ends using it.  Station
+    jobs key on ids, so these spellings do not change them; the table shows
+    where name-based joins would go wrong.
+    """
+    ends = dedup_rows(trips).select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("start_station_name").alias("trip_name")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("end_station_name").alias("trip_name")))))
+    per_name = (ends.where(F.col("station_id").isNotNull())
+                .groupBy("station_id", "trip_name").agg(F.count(F.lit(1)).alias("trip_ends")))
+    named = lookup(per_name, stations, "station_id", "station_id", {"station_name": "listed_name"})
+    return (named.where(F.col("listed_name").isNotNull() & ~F.col("trip_name").eqNullSafe(F.col("listed_name")))
+            .select("station_id", "trip_name", "listed_name", "trip_ends"))
+
+
+def station_name_variants_query(spark: SparkSession, folder: str) -> DataFrame:
+    return station_name_variants(read_table(spark, folder, "bike_trips"), read_table(spark, folder, "bike_stations"))
+
 # Equivalent DuckDB SQL for the deterministic bike jobs over the raw tables; the tests
 # compare each job with it.
 BIKE_ACTIVITY_SQL = """
@@ -286,3 +331,22 @@ SELECT c.start_station_id, c.month_start, c.trips, p.trips AS prior_trips,
 FROM m c LEFT JOIN m p ON p.start_station_id = c.start_station_id
   AND p.month_start = CAST(c.month_start - INTERVAL 12 MONTH AS DATE)
 """
+
+BIKE_LONG_TRIPS_SQL = """
+SELECT CAST(date_trunc('month', starttime) AS DATE) AS month_start, count(*) AS trips,
+       count(*) FILTER (WHERE tripduration >= 86400) AS long_trips, sum(tripduration) / 3600.0 AS hours,
+       coalesce(sum(tripduration) FILTER (WHERE tripduration >= 86400), 0) / 3600.0 AS long_hours,
+       CAST(coalesce(sum(tripduration) FILTER (WHERE tripduration >= 86400), 0) AS DOUBLE)
+         / nullif(sum(tripduration), 0) AS long_hours_share
+FROM (SELECT DISTINCT * FROM bike_trips) GROUP BY 1
+"""
+
+STATION_NAME_VARIANTS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips),
+e AS (SELECT start_station_id AS station_id, start_station_name AS trip_name FROM t
+      UNION ALL SELECT end_station_id, end_station_name FROM t),
+n AS (SELECT station_id, trip_name, count(*) AS trip_ends FROM e WHERE station_id IS NOT NULL GROUP BY 1, 2)
+SELECT n.station_id, n.trip_name, s.station_name AS listed_name, n.trip_ends
+FROM n JOIN bike_stations s ON s.station_id = n.station_id
+WHERE n.trip_name IS DISTINCT FROM s.station_name
+"""
