@@ -29,7 +29,8 @@ def _part_sums(rows: DataFrame, key) -> DataFrame:
     return rows.groupBy(key).agg(*[F.sum(p).alias(p) for p in PARTS])
 
 
-def _vehicles(df: DataFrame) -> F.Column:
+def _vehicles() -> F.Column:
+    """Electronic plus cash vehicles from the two part sums (NULL if either is NULL)."""
     return (F.col(PARTS[0]) + F.col(PARTS[1])).cast("long")
 
 
@@ -45,9 +46,9 @@ def crossing_traffic(raw: DataFrame, first_day: str | None = FIRST_DAY) -> DataF
     daily = _part_sums(rows, F.col("day").alias("period_start"))
     monthly = daily.groupBy(month_start("period_start").alias("period_start")).agg(
         *[F.sum(p).alias(p) for p in PARTS])
-    day_rows = daily.select(F.lit("day").alias("grain"), "period_start", _vehicles(daily).alias("vehicles"))
+    day_rows = daily.select(F.lit("day").alias("grain"), "period_start", _vehicles().alias("vehicles"))
     month_rows = monthly.select(F.lit("month").alias("grain"), "period_start",
-                                _vehicles(monthly).alias("vehicles"))
+                                _vehicles().alias("vehicles"))
     return day_rows.unionByName(month_rows)
 
 
@@ -109,20 +110,21 @@ def toll_payment_mix_query(spark: SparkSession, folder: str) -> DataFrame:
     return toll_payment_mix(read_table(spark, folder, "toll_traffic"))
 
 
-def toll_spike_window(raw: DataFrame, after: str = "2020-09-10", before: str = "2020-09-23") -> DataFrame:
+def toll_spike_window(raw: DataFrame, after: str = "2020-09-10", before: str = "2020-09-23",
+                      first_day: str = FIRST_DAY) -> DataFrame:
     """Daily vehicles strictly between two dates, with row and distinct-row counts.
 
-    One pass: distinct rows carry their copy count, and each part's daily sum
-    is the copy-weighted sum over distinct rows.
+    The days are those of ``crossing_traffic`` (from ``first_day`` on).  One
+    pass: distinct rows carry their copy count, and each part's daily sum is
+    the copy-weighted sum over distinct rows.
     """
     rows = filter_date_interior(_dated(raw), "day", after, before)
-    if FIRST_DAY:
-        rows = rows.where(F.col("day") >= F.lit(FIRST_DAY).cast("date"))
+    rows = rows.where(F.col("day") >= F.lit(first_day).cast("date"))
     copies = _copies(rows)
     per_day = copies.groupBy(F.col("day").alias("date")).agg(
         *[F.sum(F.col(p) * F.col("copies")).alias(p) for p in PARTS],
         F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    return per_day.select("date", _vehicles(per_day).alias("vehicles"), "rows", "distinct_rows")
+    return per_day.select("date", _vehicles().alias("vehicles"), "rows", "distinct_rows")
 
 
 def toll_spike_window_query(spark: SparkSession, folder: str) -> DataFrame:
