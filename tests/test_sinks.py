@@ -122,3 +122,9 @@ def test_round_trips_are_exact(spark, sf0001, scratch):
     b = files.where(F.col("file") == "comma_lf").drop("file")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert files.where(F.col("rides").isNull() | F.col("date").isNull()).count() == 0
+
+
+def test_command_line_needs_both_folders():
+    from transitlens.__main__ import main
+    with pytest.raises(SystemExit):
+        main(["refresh"])
