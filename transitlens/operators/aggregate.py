@@ -32,18 +32,22 @@ def roll_up_months(daily: DataFrame, measures: Sequence[str], keys: Sequence[str
             .agg(*[F.sum(m).alias(m) for m in measures]))
 
 
-def sum_of_parts(df: DataFrame, group: Sequence[Column | str], parts: Sequence[str],
-                 name: str) -> DataFrame:
-    """Sum each part separately, then add the sums.
+def part_sums(df: DataFrame, group: Sequence[Column | str], parts: Sequence[str]) -> DataFrame:
+    """Each part summed separately per group (NULLs skipped; NULL if a part has no value)."""
+    return df.groupBy(*group).agg(*[F.sum(p).alias(p) for p in parts])
 
-    A row with one NULL part still counts its other part; a group in which a
-    part has no value at all gives NULL.  Never ``sum(a + b)``.
+
+def added_parts(parts: Sequence[str]) -> Column:
+    """The sum of already-summed parts: NULL when any part sum is NULL.
+
+    With ``part_sums`` this gives ``sum(a) + sum(b)``: a row with one NULL
+    part still counts its other part, and a group in which a part has no
+    value at all gives NULL.  Never ``sum(a + b)``.
     """
-    sums = [F.sum(p) for p in parts]
-    total = sums[0]
-    for s in sums[1:]:
-        total = total + s
-    return df.groupBy(*group).agg(total.alias(name))
+    total = F.col(parts[0])
+    for p in parts[1:]:
+        total = total + F.col(p)
+    return total
 
 
 def daily_text_count(df: DataFrame, day: Column, name: str = "rides") -> DataFrame:

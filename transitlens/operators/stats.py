@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 
 def pearson(x: str, y: str) -> Column:
-    """Pearson correlation over rows with both values; NULL on zero variance."""
+    """Pearson correlation over rows with both values; NULL on zero variance.
+
+    Built from the population covariance and variances (numerically stable
+    streaming moments) with ``try_divide``: under ANSI mode ``corr`` itself
+    raises a division by zero on a constant column.
+    """
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xv = F.when(both, F.col(x).cast("double"))
     yv = F.when(both, F.col(y).cast("double"))
-    r = F.corr(xv, yv)
-    zero = (F.var_pop(xv) == 0) | (F.var_pop(yv) == 0)
-    return F.when(zero | F.isnan(r), F.lit(None).cast("double")).otherwise(r)
+    return F.try_divide(F.covar_pop(xv, yv), F.nullif(F.sqrt(F.var_pop(xv) * F.var_pop(yv)), F.lit(0.0)))
 
 
 def long_form(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str = "feature",

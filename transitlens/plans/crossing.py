@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.dates import month_start, us_date
 from transitlens.functions.numeric import pct_change, safe_ratio
+from transitlens.operators.aggregate import added_parts, part_sums
 from transitlens.operators.clean import dedup_rows, filter_date_interior
 from transitlens.operators.compare import yoy_calendar
 from transitlens.sources.sinks import sink_series
@@ -25,13 +26,9 @@ def _dated(raw: DataFrame) -> DataFrame:
     return raw.withColumn("day", us_date("date")).where(F.col("day").isNotNull())
 
 
-def _part_sums(rows: DataFrame, key) -> DataFrame:
-    return rows.groupBy(key).agg(*[F.sum(p).alias(p) for p in PARTS])
-
-
 def _vehicles() -> F.Column:
     """Electronic plus cash vehicles from the two part sums (NULL if either is NULL)."""
-    return (F.col(PARTS[0]) + F.col(PARTS[1])).cast("long")
+    return added_parts(PARTS).cast("long")
 
 
 def crossing_traffic(raw: DataFrame, first_day: str | None = FIRST_DAY) -> DataFrame:
@@ -43,9 +40,8 @@ def crossing_traffic(raw: DataFrame, first_day: str | None = FIRST_DAY) -> DataF
     rows = _dated(raw.select("date", *PARTS))
     if first_day:
         rows = rows.where(F.col("day") >= F.lit(first_day).cast("date"))
-    daily = _part_sums(rows, F.col("day").alias("period_start"))
-    monthly = daily.groupBy(month_start("period_start").alias("period_start")).agg(
-        *[F.sum(p).alias(p) for p in PARTS])
+    daily = part_sums(rows, [F.col("day").alias("period_start")], PARTS)
+    monthly = part_sums(daily, [month_start("period_start").alias("period_start")], PARTS)
     day_rows = daily.select(F.lit("day").alias("grain"), "period_start", _vehicles().alias("vehicles"))
     month_rows = monthly.select(F.lit("month").alias("grain"), "period_start",
                                 _vehicles().alias("vehicles"))

@@ -17,7 +17,7 @@ from transitlens.functions.dates import month_start
 from transitlens.functions.numeric import pct_change
 from transitlens.operators.align import align_series
 from transitlens.operators.stats import coverage_gaps, long_form, pearson
-from transitlens.operators.windows import lead_value, rolling_mean_warmup, strict_mean
+from transitlens.operators.windows import lead_value, rolling_features, rolling_mean_warmup, strict_mean
 from transitlens.plans.bike import bike_activity
 from transitlens.plans.checkpoint import checkpoint_travelers
 from transitlens.plans.crossing import crossing_traffic
@@ -81,10 +81,10 @@ def indicator_panel_query(spark: SparkSession, folder: str) -> DataFrame:
 def smoothed_with_label(panel: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
     """Strict trailing means of the features, the raw target ``horizon`` rows
     later as ``label`` and that row's date as ``target_date``.  No rows dropped."""
-    return panel.select(
-        "date", *[strict_mean(c, window).alias(c) for c in FEATURES],
-        lead_value("case_count", horizon).cast("double").alias("label"),
-        lead_value("date", horizon).alias("target_date"))
+    with_label = panel.select("date", *FEATURES,
+                              lead_value("case_count", horizon).cast("double").alias("label"),
+                              lead_value("date", horizon).alias("target_date"))
+    return rolling_features(with_label, FEATURES, window)
 
 
 def forecast_dataset(panel: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.dates import month_start, us_date
 from transitlens.functions.numeric import series_line
-from transitlens.operators.aggregate import COUNTER_CAP, month_of_year_sum, pivot_years, year_month_sum
+from transitlens.operators.aggregate import (COUNTER_CAP, counter_daily_range, counter_drop_outliers, daily_total,
+                                             month_of_year_sum, pivot_years, year_month_sum)
 from transitlens.operators.clean import filter_status
 from transitlens.operators.compare import yoy_positional
 from transitlens.operators.windows import trailing_mean
@@ -31,10 +32,9 @@ def _regular(raw: DataFrame) -> DataFrame:
 
 def turnstile_device_daily(raw: DataFrame, cap: int = COUNTER_CAP) -> DataFrame:
     """Readings, counter range and cap flag per device and day."""
-    per = _regular(raw).groupBy(*DEVICE, F.col("day").alias("date")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        (F.max("entries") - F.min("entries")).alias("rides"))
-    return per.withColumn("over_cap", F.col("rides") >= F.lit(cap))
+    per = counter_daily_range(_regular(raw), DEVICE, "day", "entries",
+                              extra=[F.count(F.lit(1)).alias("readings")])
+    return per.select(*DEVICE, "date", "readings", "rides", (F.col("rides") >= F.lit(cap)).alias("over_cap"))
 
 
 def turnstile_device_daily_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +43,8 @@ def turnstile_device_daily_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def turnstile_rides(raw: DataFrame, cap: int = COUNTER_CAP) -> DataFrame:
     """Daily entries: the sum of plausible device-day counter ranges."""
-    devices = turnstile_device_daily(raw, cap).where(~F.col("over_cap"))
-    return devices.groupBy("date").agg(F.sum("rides").alias("rides"))
+    devices = counter_drop_outliers(counter_daily_range(_regular(raw), DEVICE, "day", "entries"), cap)
+    return daily_total(devices, "rides")
 
 
 def turnstile_rides_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +95,9 @@ def turnstile_counter_anomalies_query(spark: SparkSession, folder: str) -> DataF
 
 def turnstile_station_daily(raw: DataFrame, cap: int = COUNTER_CAP) -> DataFrame:
     """Daily entries and device count per station (trimmed station text)."""
-    per = _regular(raw).groupBy(*DEVICE, F.col("day").alias("date")).agg(
-        (F.max("entries") - F.min("entries")).alias("rides"),
-        F.min(F.trim(F.col("station"))).alias("station"))
-    kept = per.where(F.col("rides") < F.lit(cap))
+    per = counter_daily_range(_regular(raw), DEVICE, "day", "entries",
+                              extra=[F.min(F.trim(F.col("station"))).alias("station")])
+    kept = counter_drop_outliers(per, cap)
     return kept.groupBy("station", "date").agg(F.sum("rides").alias("rides"),
                                                F.count(F.lit(1)).alias("devices"))
 
