@@ -162,3 +162,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, query):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert utc == local
+
+
+def test_feature_correlations_match_numpy(spark, sf001):
+    data = panel.forecast_dataset_query(spark, sf001).toPandas()
+    got = {r["feature"]: r for r in panel.feature_label_correlation_query(spark, sf001).collect()}
+    for c in FEATURES:
+        assert got[c]["n"] == len(data)
+        want = np.corrcoef(data[c].astype(float), data["label"].astype(float))[0, 1]
+        assert got[c]["pearson"] == pytest.approx(want, rel=1e-9, abs=1e-12)

@@ -61,7 +61,7 @@ def _hours(raw: DataFrame) -> DataFrame:
     valid = F.try_to_timestamp(text, F.lit(SHORT_DATE_TIME)).isNotNull()
     return (rows.where(valid)
             .withColumn("year", F.year(short_date(date_prefix(text))))
-            .withColumn("hour", F.regexp_extract(text, r" (\d{1,2}):", 1).cast("int")))
+            .withColumn("hour", F.regexp_extract(text, r" (\d{1,2}):", 1).try_cast("int")))
 
 
 def pedestrian_hourly_profile(raw: DataFrame) -> DataFrame:
