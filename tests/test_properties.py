@@ -171,3 +171,12 @@ def test_feature_correlations_match_numpy(spark, sf001):
         assert got[c]["n"] == len(data)
         want = np.corrcoef(data[c].astype(float), data["label"].astype(float))[0, 1]
         assert got[c]["pearson"] == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_prepare_from_a_stored_panel(spark, sf001, scratch):
+    panel.indicator_panel_query(spark, sf001).write.parquet(f"{scratch}/panel")
+    stored = forecast.prepare_from_panel(spark.read.parquet(f"{scratch}/panel"))
+    fresh = forecast.prepare(spark, sf001)
+    a = stored.scaled.orderBy("date").collect()
+    b = fresh.scaled.orderBy("date").collect()
+    assert a == b and stored.bounds == fresh.bounds

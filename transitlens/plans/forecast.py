@@ -39,15 +39,23 @@ class Prepared:
     bounds: Bounds
 
 
-def prepare(spark: SparkSession, folder: str, seed: int = SEED) -> Prepared:
-    """Panel, complete forecast rows, scaled rows with the split flag."""
-    panel = materialize(indicator_panel(Feeds.from_folder(spark, folder)))
+def prepare_from_panel(panel: DataFrame, seed: int = SEED) -> Prepared:
+    """Complete forecast rows, their scaled form and the split flag, from a panel.
+
+    Pass a stored panel (e.g. the written output of ``indicator_panel``) so
+    that model runs do not repeat the seven feed aggregations.
+    """
     dataset = materialize(forecast_dataset(panel))
     scaled, bounds = minmax_scale(dataset, SCALED)
     scaled = scaled.withColumn("is_test", holdout_flag("date", seed, TEST_FRACTION))
     return Prepared(panel, dataset, scaled, bounds)
 
 
+def prepare(spark: SparkSession, folder: str, seed: int = SEED) -> Prepared:
+    """Build the panel from the raw feeds in ``folder``, materialise it, and prepare."""
+    return prepare_from_panel(materialize(indicator_panel(Feeds.from_folder(spark, folder))), seed)
+
+
 def panel_minmax_scaled(dataset: DataFrame) -> tuple[DataFrame, Bounds]:
     """Features and label scaled to [0, 1] by their bounds over all rows."""
     return minmax_scale(dataset, SCALED)
