@@ -49,3 +49,14 @@ def test_combine_runs_on_the_first_write(spark, scratch):
     upsert_partitions(spark, spark.createDataFrame([("a", 1, "x"), ("b", 2, "x")], SCHEMA), path, ["k"], "p",
                       SCHEMA, combine=add_total)
     assert ("total", 3, "x") in _table(spark, path)
+
+
+def test_merges_leave_no_staging_tables(spark, scratch):
+    import glob
+    from transitlens.session import checkpoint_root
+    root = checkpoint_root(spark).replace("file:", "")
+    before = set(glob.glob(f"{root}/stage-*"))
+    change = spark.createDataFrame([("a", 1, "x")], SCHEMA)
+    upsert_partitions(spark, change, f"{scratch}/s", ["k"], "p", SCHEMA)
+    upsert_partitions(spark, change, f"{scratch}/s", ["k"], "p", SCHEMA)
+    assert set(glob.glob(f"{root}/stage-*")) == before

@@ -15,7 +15,7 @@ from transitlens.plans.bike import activity_from_daily, bike_daily
 from transitlens.plans.checkpoint import checkpoint_travelers
 from transitlens.plans.crossing import crossing_traffic
 from transitlens.plans.forhire import daily_rides
-from transitlens.session import fresh_dir, materialize
+from transitlens.session import fresh_dir, staged
 from transitlens.sources.csv import scan_series_csv
 from transitlens.sources.sinks import NTZ_FORMAT, sink_series, sink_text
 from transitlens.sources.tables import read_table
@@ -38,24 +38,26 @@ def multi_feed_refresh(spark: SparkSession, input_folder: str | None, output_fol
     src = input_folder.rstrip("/")
     out = output_folder.rstrip("/")
     bike = spark.read.parquet(f"{src}/bike_trips*.parquet")
-    activity = activity_from_daily(materialize(bike_daily(bike)))
-    day = activity.where(F.col("grain") == "day").withColumnRenamed("period_start", "date")
-    month = activity.where(F.col("grain") == "month").withColumnRenamed("period_start", "date")
-    writes = {
-        "bike_daily_trips": (day, "trips"), "bike_daily_hours": (day, "hours"),
-        "bike_monthly_trips": (month, "trips"), "bike_monthly_hours": (month, "hours"),
-        "checkpoint_daily": (checkpoint_travelers(spark.read.parquet(f"{src}/checkpoint_throughput.parquet")),
-                             "travelers"),
-    }
-    crossing = crossing_traffic(spark.read.parquet(f"{src}/toll_traffic.parquet"))
-    writes["crossing_daily"] = (crossing.where(F.col("grain") == "day").withColumnRenamed("period_start", "date"),
-                                "vehicles")
-    writes["crossing_monthly"] = (crossing.where(F.col("grain") == "month")
-                                  .withColumnRenamed("period_start", "date"), "vehicles")
+    with staged(bike_daily(bike)) as daily:
+        activity = activity_from_daily(daily)
+        day = activity.where(F.col("grain") == "day").withColumnRenamed("period_start", "date")
+        month = activity.where(F.col("grain") == "month").withColumnRenamed("period_start", "date")
+        writes = {
+            "bike_daily_trips": (day, "trips"), "bike_daily_hours": (day, "hours"),
+            "bike_monthly_trips": (month, "trips"), "bike_monthly_hours": (month, "hours"),
+            "checkpoint_daily": (checkpoint_travelers(spark.read.parquet(f"{src}/checkpoint_throughput.parquet")),
+                                 "travelers"),
+        }
+        crossing = crossing_traffic(spark.read.parquet(f"{src}/toll_traffic.parquet"))
+        writes["crossing_daily"] = (crossing.where(F.col("grain") == "day")
+                                    .withColumnRenamed("period_start", "date"), "vehicles")
+        writes["crossing_monthly"] = (crossing.where(F.col("grain") == "month")
+                                      .withColumnRenamed("period_start", "date"), "vehicles")
+        for name in SERIES:
+            frame, value = writes[name]
+            sink_series(frame, f"{out}/{name}", value)
     counts = None
     for name in SERIES:
-        frame, value = writes[name]
-        sink_series(frame, f"{out}/{name}", value)
         back = spark.read.text(f"{out}/{name}").select(F.lit(name).alias("series"))
         c = back.groupBy("series").agg(F.count(F.lit(1)).alias("rows"))
         counts = c if counts is None else counts.unionByName(c)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,21 @@ def materialize(df):
     path = fresh_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged(df) -> Iterator:
+    """Like ``materialize``, for use within one step: the staging folder is
+    removed when the block ends.
+
+    Only the fresh folder made here is removed, so repeated steps (one per
+    micro-batch) do not accumulate staging tables in the checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from transitlens.session import materialize
+from transitlens.session import staged
 
 
 def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -28,8 +28,9 @@ def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys:
     partition overwrite), so a batch costs the size of its partitions, not of
     the table.  By default a changed key replaces the stored row; ``combine``
     may instead decide between stored and incoming rows.  The merged rows are
-    materialised before the overwrite, so the write never reads the files it
-    replaces.  Re-applying the same changes leaves the table unchanged.
+    staged under the checkpoint folder before the overwrite, so the write never
+    reads the files it replaces; the staging folder is removed afterwards.
+    Re-applying the same changes leaves the table unchanged.
     """
     changes = changes.persist()
     touched = [r[0] for r in changes.select(partition).distinct().collect()]
@@ -54,9 +55,9 @@ def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys:
         kept = existing.alias("e").join(incoming.select(*keys).alias("i"), _null_safe_keys(keys), "left_anti")
         merged = kept.select(*cols).unionByName(incoming)
     # One task per table partition: each rewritten partition is one file.
-    merged = materialize(merged.repartition(partition))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    with staged(merged.repartition(partition)) as ready:
+        (ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(path))
     changes.unpersist()
 
 
