@@ -119,3 +119,31 @@ def test_monomial_counts():
     assert len(monomials(seven, 2)) == 35
     assert len(monomials(seven, 3)) == 119
     assert ("a", "a") in monomials(seven, 2) and ("b", "a") not in monomials(seven, 2)
+
+
+def test_polynomial_sweep_matches_numpy_least_squares(spark, sf001):
+    """Each well-posed degree's test error equals a dense least-squares fit of the same monomials."""
+    from itertools import combinations_with_replacement
+
+    from transitlens.plans import forecast
+    from transitlens.plans.panel import FEATURES
+
+    prep = forecast.prepare(spark, sf001)
+    got = {r["degree"]: r for r in forecast.polynomial_sweep(prep, degrees=(1, 2, 6)).collect()}
+    pdf = prep.scaled.select("label", "is_test", *FEATURES).toPandas()
+    train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
+
+    def design(frame, degree):
+        cols = [np.prod(frame[list(m)].to_numpy(dtype=float), axis=1)
+                for d in range(1, degree + 1) for m in combinations_with_replacement(FEATURES, d)]
+        return np.column_stack([*cols, np.ones(len(frame))])
+
+    for degree in (1, 2):
+        beta, *_ = np.linalg.lstsq(design(train, degree), train["label"].to_numpy(dtype=float), rcond=None)
+        resid = test["label"].to_numpy(dtype=float) - design(test, degree) @ beta
+        row = got[degree]
+        assert row["well_posed"] and row["train_rows"] == len(train)
+        assert row["terms"] == design(train, degree).shape[1] - 1
+        assert row["mse"] == pytest.approx(float(np.mean(resid ** 2)), rel=1e-5)
+    # 1715 monomials of degree up to 6 exceed the training rows: no unique fit exists.
+    assert got[6]["terms"] == 1715 and not got[6]["well_posed"] and got[6]["mse"] is None

@@ -39,6 +39,9 @@ CASES = [
     ("subway_month_of_year", subway.subway_month_of_year_query, subway.SUBWAY_MONTH_OF_YEAR_SQL, ["month"]),
     ("subway_rolling_mean", subway.subway_rolling_mean_query, subway.SUBWAY_ROLLING_MEAN_SQL, ["date"]),
     ("subway_yoy_positional", subway.subway_yoy_positional_query, subway.SUBWAY_YOY_POSITIONAL_SQL, ["ordinal"]),
+    ("subway_month_year_pivot", subway.subway_month_year_pivot_query, subway.SUBWAY_MONTH_YEAR_PIVOT_SQL,
+     ["month"]),
+    ("subway_smoothed_yoy", subway.subway_smoothed_yoy_query, subway.SUBWAY_SMOOTHED_YOY_SQL, ["ordinal"]),
     ("series_text_export", subway.series_text_export_query, subway.SERIES_TEXT_EXPORT_SQL, ["line"]),
     ("turnstile_busiest_stations", subway.turnstile_busiest_stations_query, subway.TURNSTILE_BUSIEST_STATIONS_SQL,
      ["month_start", "rank"]),

@@ -245,6 +245,28 @@ SELECT CAST(coalesce(p.ordinal, c.ordinal) AS BIGINT) AS ordinal, p.date AS prio
 FROM p FULL OUTER JOIN c ON p.ordinal = c.ordinal
 """
 
+SUBWAY_MONTH_YEAR_PIVOT_SQL = "WITH " + _DAILY_RIDES_CTE + """
+SELECT CAST(month(date) AS INTEGER) AS month,
+       CAST(sum(rides) FILTER (WHERE year(date) = 2019) AS BIGINT) AS rides_2019,
+       CAST(sum(rides) FILTER (WHERE year(date) = 2020) AS BIGINT) AS rides_2020
+FROM daily WHERE year(date) IN (2019, 2020) GROUP BY 1
+"""
+
+SUBWAY_SMOOTHED_YOY_SQL = "WITH " + _DAILY_RIDES_CTE + """,
+p AS (SELECT row_number() OVER (ORDER BY date) - 1 AS ordinal, date,
+             CASE WHEN count(*) OVER w = 7 THEN avg(rides) OVER w END AS rides_mean
+      FROM daily WHERE year(date) = 2019
+      WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+c AS (SELECT row_number() OVER (ORDER BY date) - 1 AS ordinal, date,
+             CASE WHEN count(*) OVER w = 7 THEN avg(rides) OVER w END AS rides_mean
+      FROM daily WHERE year(date) = 2020
+      WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT CAST(coalesce(p.ordinal, c.ordinal) AS BIGINT) AS ordinal, p.date AS prior_date,
+       p.rides_mean AS prior_rides_mean, c.date AS current_date, c.rides_mean AS current_rides_mean,
+       (c.rides_mean - p.rides_mean) * 100.0 / nullif(p.rides_mean, 0) AS change_pct
+FROM p FULL OUTER JOIN c ON p.ordinal = c.ordinal
+"""
+
 SERIES_TEXT_EXPORT_SQL = "WITH " + _DAILY_RIDES_CTE + """
 SELECT strftime(date, '%Y-%m-%d') || ', ' || CAST(rides AS VARCHAR) AS line FROM daily
 """
