@@ -147,3 +147,32 @@ def test_polynomial_sweep_matches_numpy_least_squares(spark, sf001):
         assert row["mse"] == pytest.approx(float(np.mean(resid ** 2)), rel=1e-5)
     # 1715 monomials of degree up to 6 exceed the training rows: no unique fit exists.
     assert got[6]["terms"] == 1715 and not got[6]["well_posed"] and got[6]["mse"] is None
+
+
+def test_polynomial_features_brute_force(spark):
+    """Every monomial by explicit index loops, on made-up rows with a NULL and a zero."""
+    from transitlens.plans.forecast import polynomial_features
+    from transitlens.plans.panel import FEATURES
+
+    rows = [(dt.date(2020, 3, 1), 0.5, 1.0, 0.0, 0.25, 0.75, 0.1, 0.9),
+            (dt.date(2020, 3, 2), None, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7)]
+    schema = "date date, " + ", ".join(f"{f} double" for f in FEATURES)
+    scaled = spark.createDataFrame(rows, schema)
+    for degree, count in ((1, 7), (2, 35), (3, 119)):
+        got = {(r["date"], r["monomial"]): r["value"] for r in polynomial_features(scaled, degree).collect()}
+        want = {}
+        k = len(FEATURES)
+        idx = [(i,) for i in range(k)]
+        if degree >= 2:
+            idx += [(i, j) for i in range(k) for j in range(i, k)]
+        if degree >= 3:
+            idx += [(i, j, m) for i in range(k) for j in range(i, k) for m in range(j, k)]
+        for row in rows:
+            for t in idx:
+                vals = [row[1 + i] for i in t]
+                want[(row[0], "*".join(FEATURES[i] for i in t))] = (
+                    None if None in vals else math.prod(vals))
+        assert len(want) == 2 * count
+        assert got.keys() == want.keys()
+        for key, value in want.items():
+            assert got[key] == (None if value is None else pytest.approx(value, rel=1e-12)), key
