@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents, with DataFrame operations only.
 
 A benchmark item is searched as windows of consecutive words.  A window can
-only occur where its rarest word does, so these words (few, and seldom in the
-documents) are joined first.  Each meeting fixes how item and document would
+only occur where its rarest pair of neighbouring words does, so these pairs (few,
+and seldom in the documents) are joined first.  Each meeting fixes how item and document would
 line up; an alignment with room for a window is then compared word by word.
 """
 
@@ -30,31 +30,44 @@ def _benchmark_items(benchmark: DataFrame, window: int) -> DataFrame:
     return items.where(F.size("own") > 0).distinct().withColumn("need", F.least(F.lit(window), F.size("own")))
 
 
-def _rarest_words(items: DataFrame) -> DataFrame:
-    """``word, item_id, at``: the rarest word of each window; of equally rare words the longest."""
-    each = items.select("item_id", "need", "own", F.posexplode("own").alias("at", "word"))
-    often = each.groupBy("word").agg(F.count("*").alias("often"))
-    ranked = (each.drop("own").join(often, "word")
-              .groupBy("item_id", "need").agg(F.sort_array(F.collect_list(F.struct(
-                  "at", F.struct("often", -F.length("word"), "word", "at").alias("rank")))).alias("row")))
-    windows = ranked.select("item_id", F.explode(F.expr(
-        "transform(sequence(1, size(row) - need + 1), s -> array_min(transform(slice(row, s, need), x -> x.rank)))")).alias("least"))
-    return windows.select(F.lower("least.word").alias("word"), "item_id", "least.at").distinct()
+def _pairs(words: DataFrame, *keep: str) -> DataFrame:
+    """``place, word, after``: each of the ``words`` with its place and the word after it, if any."""
+    both = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("after"))
+    return words.select(*keep, F.posexplode(both).alias("place", "pair")).select(
+        *keep, "place", F.lower("pair.word").alias("word"), F.lower("pair.after").alias("after"))
+
+
+def _rarest_pairs(items: DataFrame) -> DataFrame:
+    """``word, after, item, at``: the rarest pair of each window; of equally rare pairs the longest.
+
+    A window of one word has that word alone, and ``after`` is null.
+    """
+    each = _pairs(items.withColumnRenamed("own", "words"), "item", "need") \
+        .withColumn("after", F.when(F.col("need") > 1, F.col("after")))
+    often = each.groupBy("word", "after").agg(F.count("*").alias("often"))
+    often = often.withColumnsRenamed({"word": "w", "after": "a"})
+    ranked = (each.join(often, (F.col("word") == F.col("w")) & F.col("after").eqNullSafe(F.col("a")))
+              .groupBy("item", "need").agg(F.sort_array(F.collect_list(F.struct("place", F.struct(
+                  "often", -F.length(F.concat_ws("", "word", "after")), "word", "after", F.col("place").alias("at")).alias("rank")))).alias("row")))
+    windows = ranked.select("item", F.explode(F.expr("""
+        transform(sequence(1, size(row) - need + 1),
+                  s -> array_min(transform(slice(row, s, greatest(need - 1, 1)), x -> x.rank)))""")).alias("least"))
+    return windows.select("least.word", "least.after", "item", "least.at").distinct()
 
 
 def _hits(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """``doc_id, version, n_words, n_hit, items`` of the ``rows`` with any window, stored."""
     items = materialize(_benchmark_items(benchmark, window).withColumn("item", F.xxhash64("item_id", "own")))
-    named = items.select(F.col("item").cast("string").alias("item_id"), "own", "need")
     # Stored first, so that Spark knows its size when it chooses the join.
-    rarest = materialize(_rarest_words(named).select("word", F.col("item_id").cast("long").alias("item"), "at"))
-    met = (rows.select("doc_id", "version", F.posexplode(_words(F.col("text"))).alias("place", "word"))
-           .withColumn("word", F.lower("word")).join(rarest, "word")
+    rarest = materialize(_rarest_pairs(items.select("item", "own", "need"))).withColumnRenamed("after", "next")
+    each = _pairs(rows.select("doc_id", "version", _words(F.col("text")).alias("words")), "doc_id", "version")
+    met = (each.join(rarest, "word").where("next IS NULL OR next = after")
            .select("doc_id", "version", "item", (F.col("place") - F.col("at")).alias("shift")).distinct())
     met = materialize(met.groupBy("doc_id", "version").agg(F.collect_list(F.struct("item", "shift")).alias("met")))
 
     found = (rows.join(met, (rows["doc_id"].eqNullSafe(met["doc_id"])) & (rows["version"] == met["version"]))
-             .select(rows["doc_id"], rows["version"], _words(F.translate("text", UPPER, LOWER)).alias("words"), F.explode("met").alias("m"))
+             .select(rows["doc_id"], rows["version"], "met", _words(F.translate("text", UPPER, LOWER)).alias("words"))
+             .select("doc_id", "version", "words", F.explode("met").alias("m"))
              .select("doc_id", "version", "words", "m.item", "m.shift").join(items, "item")
              .withColumn("from", F.greatest("shift", F.lit(0)))
              .withColumn("length", F.least(F.size("words") - F.col("from"), F.size("own") + F.col("shift") - F.col("from")))
