@@ -92,8 +92,13 @@ def learn_languages(labelled: DataFrame, per_language: int = 1500, smoothing: fl
     a hash of their ids, not on their order.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    lot = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    taken = materialize(known.select("doc_id", "lang").withColumn("k", F.row_number().over(lot))
+    # About twice as many as needed are picked by hash first, so that no task ranks a whole language.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    some = known.select("doc_id", "lang", lot.alias("lot")).join(sizes, "lang").where(
+        F.col("lot") * F.col("size") <= 2 * per_language + 50)
+    order = Window.partitionBy("lang").orderBy("lot", "doc_id")
+    taken = materialize(some.withColumn("k", F.row_number().over(order))
                         .where(F.col("k") <= per_language).select("doc_id").distinct())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
