@@ -67,7 +67,7 @@ def test_positional_pairs_with_uneven_periods(spark):
     prior = spark.createDataFrame([(dt.date(2019, 1, 1), 10), (dt.date(2019, 1, 2), 20)], "date date, v long")
     cur = spark.createDataFrame([(dt.date(2020, 1, 1), 15), (dt.date(2020, 1, 2), 10), (dt.date(2020, 1, 3), 7)],
                                 "date date, v long")
-    out = yoy_positional(prior, cur, "v").orderBy("ordinal").collect()
+    out = yoy_positional(prior.union(cur), "v", 2019, 2020).orderBy("ordinal").collect()
     assert [r["change_pct"] for r in out] == [50.0, -50.0, None]
     assert out[2]["prior_v"] is None and out[2]["current_v"] == 7
 

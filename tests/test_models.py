@@ -129,7 +129,7 @@ def test_polynomial_sweep_matches_numpy_least_squares(spark, sf001):
     from transitlens.plans.panel import FEATURES
 
     prep = forecast.prepare(spark, sf001)
-    got = {r["degree"]: r for r in forecast.polynomial_sweep(prep, degrees=(1, 2, 6)).collect()}
+    got = {r["degree"]: r for r in forecast.polynomial_sweep(prep, degrees=(1, 2, 5)).collect()}
     pdf = prep.scaled.select("label", "is_test", *FEATURES).toPandas()
     train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
 
@@ -145,8 +145,8 @@ def test_polynomial_sweep_matches_numpy_least_squares(spark, sf001):
         assert row["well_posed"] and row["train_rows"] == len(train)
         assert row["terms"] == design(train, degree).shape[1] - 1
         assert row["mse"] == pytest.approx(float(np.mean(resid ** 2)), rel=1e-5)
-    # 1715 monomials of degree up to 6 exceed the training rows: no unique fit exists.
-    assert got[6]["terms"] == 1715 and not got[6]["well_posed"] and got[6]["mse"] is None
+    # 791 monomials of degree up to 5 exceed the training rows: a fit is made, but not the only one.
+    assert got[5]["terms"] == 791 and not got[5]["well_posed"] and got[5]["mse"] >= 0
 
 
 def test_polynomial_features_brute_force(spark):

@@ -114,3 +114,10 @@ def test_column_functions(spark):
     assert (row["us_month"], row["us_day"], row["us_year"]) == ("3", "05", "2020")
     assert (row["iso_year"], row["iso_month"], row["iso_day"]) == (2020, 3, 5)
     assert row["line"] == "3/05/2020: null" and row["series"] == "2020-03-05, null"
+
+
+def test_calendar_year_over_year_around_a_leap_day(spark):
+    days = [dt.date(2019, 2, 28), dt.date(2020, 2, 28), dt.date(2020, 2, 29), dt.date(2021, 2, 28)]
+    daily = spark.createDataFrame([(d, k) for k, d in enumerate(days)], "day date, v long")
+    got = sorted((r["day"], r["prior_v"]) for r in yoy_calendar(daily, ["v"], "day").collect())
+    assert got == [(days[0], None), (days[1], 0), (days[2], 0), (days[3], 1)]

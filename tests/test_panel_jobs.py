@@ -91,16 +91,15 @@ def test_indicator_lag_correlation_matches_pandas(panel):
 
 
 def test_forecast_next_week_rows_are_the_pending_dates(spark, sf001):
-    """Rows after the last labelled one with all seven means present, each with a finite forecast."""
+    """Rows without a case count a week later and with all seven means, each with a finite forecast."""
     from transitlens.plans import forecast
 
     prep = forecast.prepare(spark, sf001)
     pdf = prep.panel.toPandas().sort_values("date").reset_index(drop=True)
     means = pdf[list(FEATURES)].astype(float).rolling(4, min_periods=4).mean()
     label = pdf["case_count"].astype(float).shift(-7)
-    last_known = pdf["date"][label.notna()].max()
-    pending = pdf["date"][label.isna() & means.notna().all(axis=1) & (pdf["date"] > last_known)]
-    assert len(pending) > 0
+    pending = pdf["date"][label.isna() & means.notna().all(axis=1)]
+    assert len(pending) > 100
     got = forecast.forecast_next_week(prep).collect()
     assert sorted(r["date"] for r in got) == sorted(pending)
     assert all(r["predicted_cases"] is not None and math.isfinite(r["predicted_cases"]) for r in got)

@@ -23,7 +23,7 @@ def test_days_add_up_to_months(spark, sf001):
     out = panel.daily_monthly_reconciliation_query(spark, sf001).toPandas()
     exact = out[out["series"].isin(["bike_trips", "bike_hours", "pedestrians"])]
     assert len(exact) > 0
-    assert (exact["difference"].abs() < 1e-6).all()
+    assert (exact["difference"] == 0).all()
     tolls = out[out["series"] == "vehicles"]
     assert (tolls["difference"].fillna(0) >= 0).all()
 

@@ -81,7 +81,6 @@ def _skew_z(skew: float, n: int) -> float:
     w2 = -1 + math.sqrt(2 * (beta2 - 1))
     delta = 1 / math.sqrt(0.5 * math.log(w2))
     alpha = math.sqrt(2.0 / (w2 - 1))
-    y = y if y != 0 else 1.0
     return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
 
 

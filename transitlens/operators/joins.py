@@ -1,33 +1,18 @@
-"""Dimension lookups with a checked broadcast."""
+"""Dimension lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    plain join is left to the planner (sort-merge, or a broadcast chosen by
-    adaptive execution from runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
-           columns: dict[str, str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str, columns: dict[str, str]) -> DataFrame:
     """Left join of dimension columns (``{dim_column: new_name}``) by key.
 
-    The dimension key must be unique; unmatched rows get NULLs.
+    The dimension key must be unique; unmatched rows get NULLs.  Spark
+    broadcasts the dimension if its size in bytes allows.
     """
     side = dim.select(F.col(right_key).alias("_lookup_key"),
                       *[F.col(c).alias(n) for c, n in columns.items()])
-    side = broadcast_if_small(side, max_rows)
     return (df.join(side, F.col(left_key) == F.col("_lookup_key"), "left")
             .drop("_lookup_key"))

@@ -152,17 +152,14 @@ def model_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_next_week(prep: Prepared, model: PipelineModel | None = None) -> DataFrame:
-    """Forecasts for the latest dates, whose case count a week later is not yet known.
+    """Forecasts for every date whose case count a week later is not known.
 
-    These are the rows after the last labelled row: all seven feature means
-    present and no case count seven rows later.  Earlier unlabelled rows
-    (before the outcome feed starts) are not pending forecasts.
+    These are the rows with all seven feature means and no case count seven
+    rows later: the latest dates, and those before the outcome feed starts.
     """
     model = model or fit_voting(prep)
     rows = smoothed_with_label(prep.panel)
-    last_known = rows.where(F.col("label").isNotNull()).select(F.max("date")).scalar()
-    pending = rows.where(F.col("label").isNull()
-                         & (F.col("date") > F.coalesce(last_known, F.lit("0001-01-01").cast("date"))))
+    pending = rows.where(F.col("label").isNull())
     for c in FEATURES:
         pending = pending.where(F.col(c).isNotNull())
     scaled, _ = minmax_scale(pending, FEATURES, prep.bounds)
@@ -230,9 +227,9 @@ def polynomial_features_query(spark: SparkSession, folder: str) -> DataFrame:
 def polynomial_sweep(prep: Prepared, degrees=(2, 3, 4, 5)) -> DataFrame:
     """Test MSE of least squares on all monomials up to each degree.
 
-    A degree is well posed when its monomials plus the intercept number no
-    more than the training rows; otherwise the system is underdetermined, no
-    unique fit exists and its error is reported as NULL instead of fitting.
+    ``well_posed`` tells whether the training rows are at least as many as the
+    monomials and the intercept.  Beyond that many fits are equally good on the
+    training rows, and the error is that of the one the solver settles on.
     """
     spark = prep.scaled.sparkSession
     out = []
@@ -240,15 +237,12 @@ def polynomial_sweep(prep: Prepared, degrees=(2, 3, 4, 5)) -> DataFrame:
     for d in degrees:
         terms = monomials(FEATURES, d)
         names = ["*".join(m) for m in terms]
-        well_posed = len(names) + 1 <= train_rows
-        mse = None
-        if well_posed:
-            expanded = prep.scaled.select("date", "label", "is_test",
-                                          *[monomial_column(m).alias(n) for m, n in zip(terms, names)])
-            model = fit_single(expanded.where(~F.col("is_test")), names, "linear")
-            test = model.transform(expanded.where(F.col("is_test")))
-            mse = test.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
-        out.append((d, len(names), train_rows, mse, well_posed))
+        expanded = prep.scaled.select("date", "label", "is_test",
+                                      *[monomial_column(m).alias(n) for m, n in zip(terms, names)])
+        model = fit_single(expanded.where(~F.col("is_test")), names, "linear")
+        test = model.transform(expanded.where(F.col("is_test")))
+        mse = test.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
+        out.append((d, len(names), train_rows, mse, len(names) + 1 <= train_rows))
     return spark.createDataFrame(out, "degree int, terms int, train_rows long, mse double, well_posed boolean")
 
 

@@ -189,10 +189,8 @@ def write_trip_validation(trips: DataFrame, clean_path: str, quarantine_path: st
 
 def fhv_yoy_positional(trips: DataFrame) -> DataFrame:
     """February to June daily rides of 2019 and 2020 paired row by row."""
-    rides = daily_rides(trips)
-    prior = rides.where(F.col("date").between(F.lit("2019-02-01").cast("date"), F.lit("2019-06-30").cast("date")))
-    current = rides.where(F.col("date").between(F.lit("2020-02-01").cast("date"), F.lit("2020-06-30").cast("date")))
-    return yoy_positional(prior, current, "rides")
+    rides = daily_rides(trips).where(F.month("date").between(2, 6))
+    return yoy_positional(rides, "rides", 2019, 2020)
 
 
 def fhv_yoy_positional_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,13 +190,14 @@ def daily_monthly_reconciliation(bike: DataFrame, crossing: DataFrame, pedestria
     """Daily values summed per month beside the monthly value, per series.
 
     Inputs are the long ``(grain, period_start, value...)`` outputs of the
-    bike, crossing and pedestrian jobs.
+    bike, crossing and pedestrian jobs.  Hours are added up as whole seconds,
+    so that rounding can't make a difference.
     """
     parts = []
     for frame, value, name in ((bike, "trips", "bike_trips"), (bike, "hours", "bike_hours"),
                                (crossing, "vehicles", "vehicles"), (pedestrians, "pedestrians", "pedestrians")):
         parts.append(frame.select(F.lit(name).alias("series"), "grain", "period_start",
-                                  F.col(value).cast("double").alias("value")))
+                                  F.round(F.col(value) * (3600 if value == "hours" else 1)).cast("long").alias("value")))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
@@ -204,6 +205,8 @@ def daily_monthly_reconciliation(bike: DataFrame, crossing: DataFrame, pedestria
         F.sum(F.when(F.col("grain") == "day", F.col("value"))).alias("daily_sum"),
         F.max(F.when(F.col("grain") == "month", F.col("value"))).alias("monthly"),
         F.count(F.when(F.col("grain") == "month", True)).alias("_has_month"))
+    unit = F.when(F.col("series") == "bike_hours", 3600.0).otherwise(1.0)
+    per = per.withColumns({"daily_sum": F.col("daily_sum") / unit, "monthly": F.col("monthly") / unit})
     return per.where(F.col("_has_month") > 0).select(
         "series", "month_start", "daily_sum", "monthly", (F.col("monthly") - F.col("daily_sum")).alias("difference"))
 

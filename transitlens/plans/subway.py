@@ -138,10 +138,7 @@ def subway_rolling_mean_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def subway_yoy_positional(raw: DataFrame, prior_year: int = 2019, current_year: int = 2020) -> DataFrame:
     """2019 and 2020 daily rides paired row by row."""
-    series = turnstile_rides(raw)
-    prior = series.where(F.year("date") == prior_year)
-    current = series.where(F.year("date") == current_year)
-    return yoy_positional(prior, current, "rides")
+    return yoy_positional(turnstile_rides(raw), "rides", prior_year, current_year)
 
 
 def subway_yoy_positional_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,12 +165,9 @@ def subway_smoothed_yoy(raw: DataFrame, n: int = 7, prior_year: int = 2019, curr
     Each year is smoothed within itself (its first six rows have no mean),
     then the two smoothed series are numbered and paired by position.
     """
-    series = turnstile_rides(raw)
-    out = []
-    for year in (prior_year, current_year):
-        one = series.where(F.year("date") == year)
-        out.append(one.select("date", trailing_mean("rides", n).alias("rides_mean")))
-    return yoy_positional(out[0], out[1], "rides_mean")
+    series = turnstile_rides(raw).withColumn("year", F.year("date"))
+    smooth = series.select("date", trailing_mean("rides", n, keys=["year"]).alias("rides_mean"))
+    return yoy_positional(smooth, "rides_mean", prior_year, current_year)
 
 
 def subway_smoothed_yoy_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,9 @@ def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The table at ``path`` with an explicit schema, or None if it does not exist."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -39,7 +41,7 @@ def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys:
         return
     existing = read_keyed(spark, path, schema)
     if existing is not None:
-        present = [t for t in touched if t is not None]
+        present = [t for t in touched if t not in (None, "")]  # null and empty text share a folder
         cond = F.col(partition).isin(present)
         if len(present) < len(touched):
             cond = cond | F.col(partition).isNull()
