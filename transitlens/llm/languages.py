@@ -94,7 +94,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 1500, smoothing: fl
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     # About twice as many as needed are picked by hash first, so that no task ranks a whole language.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = materialize(known.groupBy("lang").agg(F.count("*").alias("size")))  # a few rows: joined without a shuffle
     some = known.select("doc_id", "lang", lot.alias("lot")).join(sizes, "lang").where(
         F.col("lot") * F.col("size") <= 2 * per_language + 50)
     order = Window.partitionBy("lang").orderBy("lot", "doc_id")
