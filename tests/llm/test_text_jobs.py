@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from transitlens.llm import (contamination, fingerprints, languages, licences, packing, personal_data,
                              preferences, similar_sets, token_archive, url_filters)
-from transitlens.llm.tokenizing import default_tokenizer
+from transitlens.llm.tokenizing import default_tokenizer, encoder
 
 WORDS = "amber birch cedar dune ember fjord grove heath inlet jetty knoll ledge marsh north opal pine".split()
 ODD = [None, "", "   \n\t", "word", "two words", "a  b\n\n c ", "É é ß 東京 😀", "same same same same same same"]
@@ -78,6 +78,15 @@ def as_bytes(ids: list[int]) -> bytes:
     return b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_encoding_by_word_equals_the_plain_tokenizer():
+    parts = ["a", "don", "'s", "'", "'ll", " ", "\n", ".", "&&", "é", "ß", "中", "1", "42", "_", "<|endoftext|>", "<|",
+             "\u0301", "\t", "-", "it", "\u00a0", "$", "x", "😀", "\\", '"']
+    pick = random.Random(1)
+    texts = {k: "".join(pick.choices(parts, k=pick.randint(1, 12))) for k in range(5000)}
+    for key, ids in ids_of(texts, 2).items():
+        assert encoder(default_tokenizer()).encode(texts[key]) == as_bytes(ids[:-1]), texts[key]
+
+
 def test_token_archive_returns_every_id(spark, docs, texts, scratch):
     path = f"{scratch}/archive"
     token_archive.write_token_archive(docs, path, default_tokenizer(), shard_tokens=5000)

@@ -27,73 +27,66 @@ SHARD_SCHEMA = """part long, block long, n_tokens long, base int, doc_id array<l
 
 
 def build_grammar(ids: np.ndarray, last: np.ndarray, base: int, rounds: int = 4,
-                  min_count: int = 8, max_symbols: int = 1 << 16):
+                  min_count: int = 8, max_symbols: int = 1 << 16, slot_bits: int = 18):
     """Replace frequent pairs of neighbours, the most frequent first.
 
     ``last`` marks ids that end a document; no pair starts there.  ``base`` is
     the first free symbol number.  Returns the symbols left, their ``last``
-    marks and the rules as two arrays.
+    marks, the rules as two arrays, and how many ids each rule stands for.
     """
-    left, right, free = [], [], base
+    none = np.zeros(0, np.uint32)
+    left, right, tokens, free = [none], [none], np.ones(base, np.uint32), base
     room = max(max_symbols, base + base // 4) - base
+    slots = 1 << slot_bits
     for step in range(rounds):
         if len(ids) < 2 or not room:
             break
-        pair = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
-        # Counts of hashed pairs are never too low, so they rule most pairs out cheaply.
-        slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
         floor = max(min_count, len(ids) >> (10 + 3 * step)) if step < rounds - 1 else min_count
-        at = np.flatnonzero((np.bincount(slot, minlength=1 << 18)[slot] >= floor) & ~last[:-1])
-        if not len(at):
-            continue
-        kinds, which, count = np.unique(pair[at], return_inverse=True, return_counts=True)
+        pair = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
+        # Pairs are counted by a hash.  Of pairs that share a slot one is replaced now; a later
+        # round, which hashes differently, can take the others.
+        slot = (pair * np.uint64(0x9E3779B97F4A7C15 + 2 * step) >> np.uint64(64 - slot_bits)).astype(np.int64)
+        at = np.flatnonzero((np.bincount(slot, minlength=slots) >= floor)[slot] & ~last[:-1])
+        pair, slot = pair[at], slot[at]
+        kind = np.zeros(slots, np.uint64)
+        kind[slot] = pair
+        same = kind[slot] == pair
+        at, slot = at[same], slot[same]
+        count = np.bincount(slot, minlength=slots)
         frequent = np.flatnonzero(count >= floor)
-        if len(frequent) > room:
-            frequent = np.sort(frequent[np.argsort(-count[frequent], kind="stable")[:room]])
-        chosen = np.zeros(len(kinds), bool)
-        chosen[frequent] = True
-        keep = chosen[which]
-        at, which = at[keep], which[keep]
-        if not len(at):
+        frequent = frequent[np.argsort(-count[frequent], kind="stable")[:room]]
+        if not len(frequent):
             continue
+        symbol = np.zeros(slots, np.uint32)
+        symbol[frequent] = np.arange(free, free + len(frequent))
+        new = symbol[slot]
+        at, new = at[new > 0], new[new > 0]
         # Of pairs that overlap in a row, every second one is replaced.
-        starts = np.r_[True, np.diff(at) > 1]
         order = np.arange(len(at))
+        starts = np.diff(at, prepend=-2) > 1
         keep = (order - np.maximum.accumulate(np.where(starts, order, 0))) % 2 == 0
-        at, which = at[keep], which[keep]
-        used, which = np.unique(which, return_inverse=True)
-        left.append((kinds[used] >> np.uint64(32)).astype(np.uint32))
-        right.append((kinds[used] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-        ids[at] = free + which
+        at, new = at[keep], new[keep]
+        left.append((kind[frequent] >> np.uint64(32)).astype(np.uint32))
+        right.append((kind[frequent] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+        tokens = np.concatenate([tokens, tokens[left[-1]] + tokens[right[-1]]])
+        ids[at] = new
         last[at] = last[at + 1]
         stay = np.ones(len(ids), bool)
         stay[at + 1] = False
         ids, last = ids[stay], last[stay]
-        free += len(used)
-        room -= len(used)
-    none = np.zeros(0, np.uint32)
-    return ids, last, np.concatenate([none, *left]), np.concatenate([none, *right])
+        free += len(frequent)
+        room -= len(frequent)
+    return ids, last, np.concatenate(left), np.concatenate(right), tokens[base:]
 
 
 def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, base: int) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    texts: list[np.ndarray] = []
-    one = lambda s: texts[s - base] if s >= base else np.array([s], np.uint32)
-    for a, b in zip(left.tolist(), right.tolist(), strict=True):
-        texts.append(np.concatenate([one(a), one(b)]))
-    is_rule = symbols >= base
-    rule = symbols[is_rule].astype(np.int64) - base
-    size = np.ones(len(symbols), np.int64)
-    if not len(rule):
-        return symbols.astype(np.uint32)
-    rule_size = np.array([len(x) for x in texts])
-    size[is_rule] = rule_size[rule]
-    out = np.repeat(symbols.astype(np.uint32), size)
-    table, begin = np.concatenate(texts), np.cumsum(rule_size) - rule_size
-    length = rule_size[rule]
-    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    out[np.repeat(is_rule, size)] = table[np.repeat(begin[rule], length) + within]
-    return out
+    ids = symbols.astype(np.uint32)
+    while len(at := np.flatnonzero(ids >= base)):
+        rule = ids[at] - base
+        ids[at] = left[rule]
+        ids = np.insert(ids, at + 1, right[rule])
+    return ids
 
 
 def _shard(part: int, block: int, doc_ids: list, coded: list[bytes], base: int) -> dict:
@@ -101,16 +94,13 @@ def _shard(part: int, block: int, doc_ids: list, coded: list[bytes], base: int)
     tokens = np.array([len(x) // 4 for x in coded], np.int64)
     last = np.zeros(len(ids), bool)
     last[np.cumsum(tokens) - 1] = True
-    symbols, ends, left, right = build_grammar(ids, last, base)
-    size = np.ones(base + len(left), np.uint32)
-    for k, (a, b) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
-        size[base + k] = size[a] + size[b]
+    symbols, ends, left, right, rule_tokens = build_grammar(ids, last, base)
     wide = base + len(left) > 1 << 16
     return {"part": part, "block": block, "n_tokens": int(tokens.sum()), "base": base,
             "doc_id": doc_ids, "doc_tokens": tokens.tolist(),
             "doc_symbols": np.diff(np.flatnonzero(ends), prepend=-1).tolist(),
             "rule_left": left.astype("<u4").tobytes(), "rule_right": right.astype("<u4").tobytes(),
-            "rule_tokens": size[base:].astype("<u4").tobytes(), "wide": wide,
+            "rule_tokens": rule_tokens.astype("<u4").tobytes(), "wide": wide,
             "symbols": symbols.astype("<u4" if wide else "<u2").tobytes()}
 
 

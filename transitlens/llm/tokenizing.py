@@ -9,15 +9,21 @@ from array import array
 from tokenizers import Tokenizer
 
 ID_BYTES = 4  # ids travel as little-endian unsigned 32-bit integers
-MARKS = ".,;:!?"  # a word's last letter and a run of these are always split
+MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""  # a word's last letter and a run of these are always split
 
 
-def byte_spelling() -> dict[int, str]:
-    """How byte-level vocabularies write the 256 bytes: printable ones as themselves,
+class Spelling(dict):
+    """How byte-level vocabularies write a character: printable bytes as themselves,
     the others as the characters from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [byte for byte in range(256) if byte not in printable]
-    return {byte: chr(256 + k) for k, byte in enumerate(hidden)}
+
+    def __init__(self):
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [byte for byte in range(256) if byte not in printable]
+        self.bytes = {byte: chr(256 + k) for k, byte in enumerate(hidden)}
+
+    def __missing__(self, char: str) -> str:
+        spelled = self[char] = char.encode().decode("latin-1").translate(self.bytes)
+        return spelled
 
 
 def default_tokenizer() -> str:
@@ -31,16 +37,18 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, before: str, limit: int):
         self.tokenizer, self.before, self.limit = tokenizer, before, limit
-        self.spelling = byte_spelling()
+        self.spelling = Spelling()
+        self.spelled_before = "".join(map(self.spelling.__getitem__, before))
         self.marks: dict[str, list[int]] = {"": []}
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= self.limit:
             self.clear()
+            self.marks = {"": []}
         stem = word.rstrip(MARKS)
         if stem.isalpha():  # letters after an optional space are one unit of the split
-            spelled = (self.before + stem).encode().decode("latin-1").translate(self.spelling)
-            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+            spelled = stem if stem.isascii() else "".join(map(self.spelling.__getitem__, stem))
+            ids = [token.id for token in self.tokenizer.model.tokenize(self.spelled_before + spelled)]
             if (marks := word[len(stem):]) not in self.marks:
                 self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
             ids += self.marks[marks]
@@ -58,16 +66,16 @@ class TokenEncoder:
 
     The usual byte-level split never joins a word to the one before it, so a
     text without doubled white space can be encoded word by word and the
-    pieces concatenated.  Any other text, and any other kind of tokenizer, is
-    encoded whole.
+    pieces concatenated.  Any other text, one that spells an added token, and
+    any other kind of tokenizer is encoded whole.
     """
 
     def __init__(self, path: str, limit: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their spelling in a text is plain text
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         split = spec.get("pre_tokenizer") or {}
+        self.added = [token["content"] for token in spec.get("added_tokens") or []]  # found before any split
         self.newline = self.encode_whole("\n")
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer")
@@ -82,7 +90,7 @@ class TokenEncoder:
         """Id bytes of a text; null and empty texts have none."""
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.added):
             return self.encode_whole(text)
         first, later, lines = self.first, self.later.__getitem__, []
         try:
