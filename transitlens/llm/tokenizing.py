@@ -36,7 +36,7 @@ class WordIds(dict):
     whose split depends on its neighbours.  Holds at most ``limit`` words."""
 
     def __init__(self, tokenizer: Tokenizer, before: str, limit: int):
-        self.tokenizer, self.before, self.limit = tokenizer, before, limit
+        self.tokenizer, self.model, self.before, self.limit = tokenizer, tokenizer.model, before, limit
         self.spelling = Spelling()
         self.spelled_before = "".join(map(self.spelling.__getitem__, before))
         self.marks: dict[str, list[int]] = {"": []}
@@ -48,7 +48,7 @@ class WordIds(dict):
         stem = word.rstrip(MARKS)
         if stem.isalpha():  # letters after an optional space are one unit of the split
             spelled = stem if stem.isascii() else "".join(map(self.spelling.__getitem__, stem))
-            ids = [token.id for token in self.tokenizer.model.tokenize(self.spelled_before + spelled)]
+            ids = [token.id for token in self.model.tokenize(self.spelled_before + spelled)]
             if (marks := word[len(stem):]) not in self.marks:
                 self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
             ids += self.marks[marks]
