@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitlens.sources.sql import sql_over_views
+from transitlens.streaming import tables
 from transitlens.streaming.tables import read_keyed, upsert_partitions
 
 SCHEMA = "k string, v long, p string"
@@ -51,12 +54,30 @@ def test_combine_runs_on_the_first_write(spark, scratch):
     assert ("total", 3, "x") in _table(spark, path)
 
 
-def test_merges_leave_no_staging_tables(spark, scratch):
-    import glob
-    from transitlens.session import checkpoint_root
-    root = checkpoint_root(spark).replace("file:", "")
-    before = set(glob.glob(f"{root}/stage-*"))
+def test_merges_leave_no_stored_rows_behind(spark, scratch):
     change = spark.createDataFrame([("a", 1, "x")], SCHEMA)
     upsert_partitions(spark, change, f"{scratch}/s", ["k"], "p", SCHEMA)
     upsert_partitions(spark, change, f"{scratch}/s", ["k"], "p", SCHEMA)
-    assert set(glob.glob(f"{root}/stage-*")) == before
+    assert os.listdir(f"{scratch}/s/_merges") == []
+
+
+def test_a_merge_stopped_while_it_replaces_a_partition_is_finished_later(spark, scratch, monkeypatch):
+    path = f"{scratch}/stopped"
+    first = spark.createDataFrame([("a", 1, "x"), ("b", 2, "x"), ("c", 3, "y")], SCHEMA)
+    upsert_partitions(spark, first, path, ["k"], "p", SCHEMA)
+    change = spark.createDataFrame([("b", 20, "x")], SCHEMA)
+    overwrite = tables._overwrite
+
+    def stop_half_way(rows, path, partition):
+        overwrite(rows.where("k = 'b'"), path, partition)  # the other rows are gone from the partition
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(tables, "_overwrite", stop_half_way)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_partitions(spark, change, path, ["k"], "p", SCHEMA)
+    assert _table(spark, path) == [("b", 20, "x"), ("c", 3, "y")]
+    monkeypatch.setattr(tables, "_overwrite", overwrite)
+    for _ in range(2):
+        upsert_partitions(spark, change, path, ["k"], "p", SCHEMA)
+        assert _table(spark, path) == [("a", 1, "x"), ("b", 20, "x"), ("c", 3, "y")]
+    assert tables.finish_merges(spark, path, "p", SCHEMA) == 0

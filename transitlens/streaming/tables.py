@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from transitlens.session import staged
-
 
 def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The table at ``path`` with an explicit schema, or None if it does not exist."""
@@ -21,6 +20,40 @@ def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
+def _overwrite(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` has."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def _folder(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def finish_merges(spark: SparkSession, path: str, partition: str, schema: str) -> int:
+    """Write again what an earlier run had merged when it was stopped; returns how many merges.
+
+    Replacing a partition removes its old files before the new ones are in
+    place, so a stop in between would lose the rows that no later change
+    brings back.  The merged rows are still under ``_merges`` in the table,
+    which readers ignore.  They stay there, marked as applied.
+    """
+    merges, files = _folder(spark, f"{path}/_merges")
+    if not files.exists(merges):
+        return 0
+    done = 0
+    for entry in files.listStatus(merges):
+        merge = entry.getPath().toString()
+        ready, applied = (_folder(spark, f"{merge}/{mark}")[0] for mark in ("_READY", "_APPLIED"))
+        if files.exists(ready) and not files.exists(applied):
+            _overwrite(spark.read.schema(schema).parquet(merge), path, partition)
+            files.create(applied).close()
+            done += 1
+    return done
+
+
 def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
                       partition: str, schema: str,
                       combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
@@ -30,10 +63,12 @@ def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys:
     partition overwrite), so a batch costs the size of its partitions, not of
     the table.  By default a changed key replaces the stored row; ``combine``
     may instead decide between stored and incoming rows.  The merged rows are
-    staged under the checkpoint folder before the overwrite, so the write never
-    reads the files it replaces; the staging folder is removed afterwards.
-    Re-applying the same changes leaves the table unchanged.
+    stored under ``_merges`` in the table before the overwrite, so the write
+    never reads the files it replaces, and a merge that was stopped on the way
+    is finished by the next one.  Re-applying the same changes leaves the table
+    unchanged.  One writer at a time.
     """
+    finish_merges(spark, path, partition, schema)
     changes = changes.persist()
     touched = [r[0] for r in changes.select(partition).distinct().collect()]
     if not touched:
@@ -56,10 +91,13 @@ def upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, keys:
     else:
         kept = existing.alias("e").join(incoming.select(*keys).alias("i"), _null_safe_keys(keys), "left_anti")
         merged = kept.select(*cols).unionByName(incoming)
-    # One task per table partition: each rewritten partition is one file.
-    with staged(merged.repartition(partition)) as ready:
-        (ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(path))
+    # Rows are dealt by table partition; adaptive execution splits a large one over several files.
+    merge = f"{path}/_merges/{uuid.uuid4().hex}"
+    merged.hint("rebalance", F.col(partition)).write.parquet(merge)
+    folder, files = _folder(spark, merge)
+    files.create(_folder(spark, f"{merge}/_READY")[0]).close()
+    _overwrite(spark.read.schema(schema).parquet(merge), path, partition)
+    files.delete(folder, True)
     changes.unpersist()
 
 
