@@ -6,6 +6,8 @@ import random
 import zlib
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from plain_text import components, overlap
 from pyspark.sql import functions as F
@@ -52,6 +54,19 @@ def test_components_match_all_pairs(docs, texts, block_size):
     assert got == components(texts)
 
 
+def linked_sets(links: list[tuple[str, str]], order: list[str]) -> pd.DataFrame:
+    """A block of sets in which two have a shingle in common exactly if they are linked."""
+    shingles = [np.array([k for k, link in enumerate(links) if name in link], np.int64) for name in order]
+    ids = range(len(order))
+    return pd.DataFrame({"set_id": ids, "family": 0, "comp": ids, "asks": True, "n": [len(s) for s in shingles], "shingles": shingles})
+
+
+def test_links_survive_a_change_of_the_largest_component():
+    links = [x.split("-") for x in "a1-a2 c1-c2 c1-c3 b1-b2 b1-b3 b1-b4 a2-c2 c3-b2".split()]
+    found = similar_sets._links(linked_sets(links, "a2 a1 c1 c2 c3 b1 b2 b3 b4".split()), percent=10)
+    assert found["b"].nunique() == 1
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     got = similar_sets.one_of_each_group(docs.union(docs.where("doc_id = 12")))
     assert got.columns == docs.columns

@@ -188,7 +188,7 @@ def _links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
         todo = [i for i in rows if asks[i]] if asks[rows].any() else list(rows)
         whole = len(todo) == len(rows)
         top = max((root(i) for i in rows), key=weight.__getitem__)
-        while todo:
+        while any(root(i) != top for i in todo) or not whole and todo:
             later = []
             for i in todo:
                 if whole and root(i) == top:  # any link out of here is found from its other end
@@ -202,10 +202,7 @@ def _links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
                     both = join(i, j)
                     if weight[both] > weight[top]:
                         top = both
-            top = root(top)
-            if len(later) == len(todo):
-                break
-            todo = [i for i in later if root(i) != top]
+            todo = later  # all that were not compared: the largest component may be another one by now
     ids = block["set_id"].to_numpy()
     return pd.DataFrame({"a": ids, "b": ids[[root(i) for i in range(len(block))]]})
 
