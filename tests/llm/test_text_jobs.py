@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 
 from transitlens.llm import (contamination, fingerprints, languages, licences, packing, personal_data,
                              preferences, similar_sets, token_archive, url_filters)
+from transitlens.llm.graph import connected_components
 from transitlens.llm.tokenizing import default_tokenizer, encoder
 
 WORDS = "amber birch cedar dune ember fjord grove heath inlet jetty knoll ledge marsh north opal pine".split()
@@ -67,6 +70,24 @@ def test_links_survive_a_change_of_the_largest_component():
     assert found["b"].nunique() == 1
 
 
+def test_no_task_compares_more_than_two_blocks(spark, scratch, monkeypatch):
+    """Three large groups in one family, one set of the last linked to the second."""
+    sets = [(1000 * g + k, 21, [*range(100 * g, 100 * g + 20), 1000 * g + k + 500]) for g in (1, 2, 3) for k in range(150)]
+    sets.append((9000, 24, [*range(200, 220), *range(300, 304)]))
+    links = similar_sets._links
+
+    def noted(block, percent):
+        Path(scratch, uuid4().hex).write_text(str(block["n"].sum()))
+        return links(block, percent)
+
+    monkeypatch.setattr(similar_sets, "_links", noted)
+    frame = spark.createDataFrame(sets, "set_id long, n long, shingles array<long>")
+    found = similar_sets._compare(frame, frame.select("set_id", F.lit(1).cast("long").alias("family")), 75, block_size=1500)
+    groups = connected_components(found).groupBy("component").agg(F.count("*").alias("size")).collect()
+    assert sorted(r["size"] for r in groups) == [150, 150, 151]
+    assert max(int(p.read_text()) for p in Path(scratch).iterdir()) < 2.5 * 1500
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     got = similar_sets.one_of_each_group(docs.union(docs.where("doc_id = 12")))
     assert got.columns == docs.columns

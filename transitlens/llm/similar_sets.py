@@ -153,9 +153,10 @@ def _meeting_keys(sets: DataFrame, percent: int, light_most: int = 40) -> DataFr
 def _links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Exact links within a block, as ``a, b`` with one row for each set that joins another.
 
-    Rows with ``asks`` are compared with the other rows of their group; a block
-    without them compares its rows with each other.
+    Rows with ``asks`` are compared with all rows of the block.
     """
+    if not block["asks"].any():
+        return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
     size = block["n"].to_numpy()
     hashes = np.concatenate(block["shingles"].to_numpy())
     owner = np.repeat(np.arange(len(block)), size)
@@ -185,7 +186,7 @@ def _links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
             join(rows[0], i)
     asks = block["asks"].to_numpy()
     for rows in block.groupby("family").indices.values():
-        todo = [i for i in rows if asks[i]] if asks[rows].any() else list(rows)
+        todo = [i for i in rows if asks[i]]
         whole = len(todo) == len(rows)
         top = max((root(i) for i in rows), key=weight.__getitem__)
         while any(root(i) != top for i in todo) or not whole and todo:
@@ -219,16 +220,17 @@ def _compare(sets: DataFrame, families: DataFrame, percent: int, block_size: int
             .withColumn("block", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("set_id"), "blocks")).otherwise(-1))
             .withColumn("bin", F.when(F.col("blocks") > 1, F.xxhash64("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(bins)))))
     columns = ["bin", "block", "set_id", "family", "n", "shingles"]
-    whole = rows.select(*columns, F.col("set_id").alias("comp"), F.lit(False).alias("asks"))
+    whole = rows.select(*columns, F.col("set_id").alias("comp"), F.lit(True).alias("asks"))
     found = whole.groupBy("bin", "block").applyInPandas(link, "a long, b long")
     if sizes.where("blocks > 1").isEmpty():
         return found
     # Across the blocks of a large family: a few members of its first block ask every block, which
-    # connects most; then those outside the largest component ask every block.
+    # connects most; then those outside the largest component ask every block.  Those that ask are
+    # dealt into lots no larger than a block, and each lot meets each block in a task of its own.
     found = materialize(found)
     split = materialize(rows.where("blocks > 1").select(*columns, "blocks"))
     few = Window.partitionBy("family").orderBy("set_id")
-    asking = split.where("block = 0").select("set_id", F.row_number().over(few).alias("k")).where("k <= 50").select("set_id")
+    asking = split.where("block = 0").select("set_id", "family", "n", F.row_number().over(few).alias("k")).where("k <= 50").drop("k")
     for _ in range(2):
         comps = connected_components(found)
         own = split.join(comps.withColumnsRenamed({"node": "set_id", "component": "known"}), "set_id", "left") \
@@ -236,12 +238,16 @@ def _compare(sets: DataFrame, families: DataFrame, percent: int, block_size: int
         if asking is None:
             largest = (own.groupBy("family", "comp").count().groupBy("family")
                        .agg(F.max_by("comp", F.struct("count", "comp")).alias("top")))
-            asking = own.join(largest, "family").where("comp <> top").select("set_id")
-        asked = (own.join(asking, "set_id")
+            asking = own.join(largest, "family").where("comp <> top").select("set_id", "family", "n")
+        lots = materialize(asking.groupBy("family").agg(F.ceil(F.sum("n") / block_size).alias("lots")))
+        asked = (own.join(asking.select("set_id"), "set_id").join(F.broadcast(lots), "family")
+                 .withColumn("lot", F.pmod(F.xxhash64("set_id", F.lit("lot")), "lots"))
                  .withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> block")
-                 .select("bin", F.col("to").alias("block"), *columns[2:], "comp", F.lit(True).alias("asks")))
-        more = own.select(*columns, "comp", F.lit(False).alias("asks")).union(asked) \
-            .groupBy("bin", "block").applyInPandas(link, "a long, b long")
+                 .select("bin", F.col("to").alias("block"), "lot", *columns[2:], "comp", F.lit(True).alias("asks")))
+        met = (own.join(F.broadcast(lots), "family")
+               .withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)))
+               .select("bin", "block", "lot", *columns[2:], "comp", F.lit(False).alias("asks")))
+        more = met.union(asked).groupBy("bin", "block", "lot").applyInPandas(link, "a long, b long")
         found = materialize(found.union(more))
         asking = None
     return found
