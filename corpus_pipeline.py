@@ -20,9 +20,11 @@ from transitlens.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language is found: those that are null or have no letter."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where("lang_pred <> 'und'").select(*docs.columns)
+    """Drop texts in which no language can be found: those that are null or have no letter."""
+    model = learn_languages(docs)
+    if not model.names:  # without a label to learn from, letters alone decide
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where("score > 0").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

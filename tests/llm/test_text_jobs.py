@@ -15,6 +15,7 @@ from plain_text import components, overlap
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from transitlens.llm import (contamination, fingerprints, languages, licences, packing, personal_data,
                              preferences, similar_sets, token_archive, url_filters)
 from transitlens.llm.graph import connected_components
@@ -170,6 +171,15 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert [(r.lang_pred, r.score > 0) for r in odd.collect()] == [("und", False)] * 3 + [("de", True)]
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_with_letters_stay_whatever_the_labels(spark, label):
+    texts = ["der fluss", None, "", "12 ?!", "東京", "the river"]
+    frame = spark.createDataFrame([(k, t, label) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_languages(spark, frame, "")
+    assert kept.columns == frame.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
+
+
 def test_fingerprints_follow_the_order_of_ids(spark, docs, texts):
     parts = fingerprints.in_parts(docs.select("doc_id", "text"))
     got = {r.doc_id: r.next_text for r in fingerprints.with_next(parts, ["text"]).collect()}
