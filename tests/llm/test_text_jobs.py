@@ -219,6 +219,23 @@ def test_licences():
     assert [model.paragraphs(t) for t in (None, "", "\n\n", prose(77, 500))] == [[]] * 4
 
 
+@pytest.mark.parametrize(("family", "notice"), [
+    ("GPL", """# This program is free software: you can redistribute it and/or modify
+               # it under the terms of the GNU General Public License as published by
+               # the Free Software Foundation, either version 3 of the License, or
+               # (at your option) any later version."""),
+    ("BSD", """ * Redistribution and use in source and binary forms, with or without
+                * modification, are permitted provided that the following conditions are met:"""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+               of this software and associated documentation files (the "Software"), to deal"""),
+    ("Apache", """// Licensed under the Apache License, Version 2.0 (the "License");
+                  // you may not use this file except in compliance with the License.""")])
+def test_licence_notices_wrapped_over_lines(family, notice):
+    model = licences.learn_licences([prose(k, 200).replace("3 ", "3\n") for k in range(40)])
+    text = f"{prose(1, 30)}\n\n{notice}\n\n{prose(2, 30)}"
+    assert [n[:2] for n in model.paragraphs(text)] == [(2, family)]
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Invented chat turns.
     schema = "conv_id long, turn long, role string, text string"

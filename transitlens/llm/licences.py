@@ -1,8 +1,10 @@
-"""Finding licence notices in texts, paragraph by paragraph.
+"""Finding licence notices in texts, whether on one line or wrapped over several.
 
 A logistic regression on hashed words and word pairs names the licence family
-of a paragraph, and comparison with known notices confirms it.  A paragraph that
-looks like a licence but is not close to a notice of its family is ``unknown``.
+of a line, and comparison with known notices confirms it.  A line that is not
+close enough to a notice by itself is joined with its neighbours as long as that
+brings it closer.  What looks like a licence but is not close to a notice of its
+family even then is ``unknown``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from transitlens.sources.tables import read_table
 NOTICES = {
     "Apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+               "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
                "SPDX-License-Identifier: Apache-2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
             "Released under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license.",
@@ -35,6 +38,7 @@ NOTICES = {
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+            "You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
@@ -46,7 +50,10 @@ NOTICES = {
 }
 NONE = "none"
 BITS = 18
-#: Only letters and digits make words; line breaks stay, as they end paragraphs.
+CLOSE = 0.7       # share of a notice's words and pairs that confirms it
+MOST_JOINED = 6   # narrow lines are also judged by so many together
+MOST_LINES = 40   # more than the words of any notice, so that one word a line is enough
+#: Only letters and digits make words; line breaks stay, as pairs do not cross them.
 LETTERS = bytes(10 if c == 10 else PLAIN[c] if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -74,22 +81,70 @@ class LicenceModel:
     notices: dict[str, list[np.ndarray]]
 
     def paragraphs(self, text: str | None) -> list[tuple[int, str, float, float]]:
-        """``line, family, chance, likeness`` of the licence notices in a text."""
+        """``first line, family, chance, likeness`` of the licence notices in a text."""
         features, where = paragraph_features(text)
         if not len(features):
             return []
         begin = np.flatnonzero(np.r_[True, where[1:] != where[:-1]])
-        chance = _softmax(np.add.reduceat(self.weight[features], begin) + self.bias)
-        found = []
-        for k in np.flatnonzero(1 - chance[:, 0] > self.least).tolist():
-            own = features[begin[k]:begin[k + 1] if k + 1 < len(begin) else None]
+        score = np.add.reduceat(self.weight[features], begin)
+        chance = _softmax(score + self.bias)
+        alone = 1 - chance[:, 0] > self.least
+        looks, total = alone.copy(), np.cumsum(np.r_[np.zeros((1, score.shape[1])), score], 0)
+        for size in range(2, min(MOST_JOINED, len(begin)) + 1):
+            for k in np.flatnonzero(1 - _softmax(total[size:] - total[:-size] + self.bias)[:, 0] > self.least).tolist():
+                looks[k:k + size] = True
+        found, whole, near = [], {}, {}
+        for k in np.flatnonzero(alone).tolist():
             best = 1 + int(chance[k, 1:].argmax())
-            like = max(float(np.isin(notice, own).mean()) for notice in self.notices[self.names[best]])
-            if like < 0.25:  # resembles no notice at all
-                continue
-            family = self.names[best] if like >= 0.7 else "unknown"
-            found.append((int(where[begin[k]]), family, float(1 - chance[k, 0]), like))
-        return found
+            own = features[begin[k]:begin[k + 1] if k + 1 < len(begin) else None]
+            near[k] = max(float(np.isin(notice, own).mean()) for notice in self.notices[self.names[best]])
+            if near[k] >= CLOSE:
+                whole[k] = self.names[best]
+                found.append((int(where[begin[k]]), whole[k], float(1 - chance[k, 0]), near[k]))
+        ends: dict[str, int] = {}
+        rest = [k for k in np.flatnonzero(looks).tolist() if k not in whole]
+        lines = text.split("\n") if rest else []
+        for k in rest:
+            before = min(k, MOST_LINES)
+            joined = self._joined([lines[i] for i in where[begin[k - before:k + MOST_LINES + 1]]], before)
+            if joined:
+                first, last, family, sure, like = k + joined[0], k + joined[1], *joined[2:]
+                # A line may also go on with a notice that is known already.
+                if first > ends.get(family, -1) and all(whole.get(i) != family for i in range(first, last + 1)):
+                    found.append((int(where[begin[first]]), family, sure, like))
+                ends[family] = max(last, ends.get(family, -1))
+            elif near.get(k, 0) >= 0.25:  # else it resembles no notice at all
+                found.append((int(where[begin[k]]), "unknown", float(1 - chance[k, 0]), near[k]))
+        return sorted(found, key=lambda notice: notice[0])
+
+    def _joined(self, lines: list[str], k: int) -> tuple[int, int, str, float, float] | None:
+        """The notice that line ``k`` is a part of: its first and last line counted from ``k``, family, chance, likeness."""
+        known: dict[tuple[int, int], np.ndarray] = {}
+
+        def share(notice: np.ndarray, first: int, last: int) -> float:
+            if first < 0 or last >= len(lines):
+                return 0.0
+            if (first, last) not in known:
+                known[first, last] = paragraph_features(" ".join(lines[first:last + 1]))[0]
+            return float(np.isin(notice, known[first, last]).mean())
+
+        close = []
+        for family, notices in self.notices.items():
+            for notice in notices:
+                first, last, like = k, k, share(notice, k, k)
+                least = max(0.03, 1.5 / len(notice))  # more than one word in common
+                while like >= least:
+                    up, down = share(notice, first - 1, last), share(notice, first, last + 1)
+                    if max(up, down) < like + least:
+                        break
+                    first, last, like = (first - 1, last, up) if up > down else (first, last + 1, down)
+                if like >= CLOSE:
+                    close.append((like, first, last, family))
+        for like, first, last, family in sorted(close, reverse=True):
+            chance = _softmax((self.weight[known[first, last]].sum(0) + self.bias)[None])[0]
+            if 1 - chance[0] > self.least and self.names[1 + int(chance[1:].argmax())] == family:
+                return first - k, last - k, family, float(1 - chance[0]), like
+        return None
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -144,7 +199,7 @@ def learn_licences(prose: list[str], steps: int = 150, seed: int = 5) -> Licence
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id, families, notices`` of every row of ``docs(doc_id, text)``.
 
-    ``notices`` has the line (from 0), family, chance and likeness to the
+    ``notices`` has the first line (from 0), family, chance and likeness to the
     nearest known notice of each; ``families`` are the distinct ones in order.
     Both are empty for texts without notices, null and empty ones included.
     """
