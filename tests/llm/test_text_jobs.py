@@ -260,6 +260,14 @@ def test_pages_are_judged_by_rule_then_list(spark):
                    5: ("good.example", "/x", None, "allow")}
 
 
+def test_a_listed_query_blocks_only_its_own_page(spark):
+    urls = ["http://forum.example/thread?id=7&p=1", "http://forum.example/thread/?p=1&id=7#last", "http://forum.example/thread?id=8&p=1",
+            "http://forum.example/thread", "http://forum.example/thread?", "http://forum.example/thread#a?id=7&p=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filters.judge_pages(pages, [], pages.where("page_id = 0"))
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {0, 1}
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert similar_sets.similar_documents(none).count() == 0

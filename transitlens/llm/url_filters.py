@@ -31,10 +31,15 @@ class Rule(NamedTuple):
     path: str
 
 
+def _without_fragment(url: Column) -> Column:
+    """What follows the first ``://`` up to a hash; null without it."""
+    rest = F.when(F.instr(url, "://") > 0, url.substr(F.instr(url, "://") + 3, F.length(url)))
+    return F.substring_index(rest, "#", 1)
+
+
 def _after_scheme(url: Column) -> Column:
     """What follows the first ``://`` up to a question mark or hash; null without it."""
-    rest = F.when(F.instr(url, "://") > 0, url.substr(F.instr(url, "://") + 3, F.length(url)))
-    return F.substring_index(F.substring_index(rest, "?", 1), "#", 1)
+    return F.substring_index(_without_fragment(url), "?", 1)
 
 
 def url_host(url: Column) -> Column:
@@ -48,11 +53,19 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.when(F.instr(rest, "/") > 0, rest.substr(F.instr(rest, "/"), F.length(rest))), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """The query with its question mark and its parameters in order; empty without any."""
+    rest = _without_fragment(url)
+    query = F.when(F.instr(rest, "?") > 0, rest.substr(F.instr(rest, "?") + 1, F.length(rest)))
+    given = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda p: p != "")), "&")
+    return F.coalesce(F.when(given != "", F.concat(F.lit("?"), given)), F.lit(""))
+
+
 def canonical_url(url: Column) -> Column:
-    """Host and path without ``www.``, a closing slash, ``.html``, query or fragment; null without a host."""
+    """Host, path and sorted query without ``www.``, a closing slash, ``.html`` or fragment; null without a host."""
     path = F.regexp_replace(url_path(url), r"(\.html?)?/?$", "")
     host = F.regexp_replace(url_host(url), r"^www\.|:(80|443)$", "")
-    return F.when(host != "", F.concat(host, path))
+    return F.when(host != "", F.concat(host, path, url_query(url)))
 
 
 def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
