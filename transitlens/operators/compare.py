@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.numeric import pct_change
@@ -39,17 +39,20 @@ def yoy_calendar(df: DataFrame, values: Sequence[str], period: str = "month_star
     ``prior_<value>`` for every value; the percentage columns are left to the
     caller, which knows their names.
     """
+    return _beside(df, F.add_months(period, -months), period, values, keys, prior_names)
+
+
+def yoy_same_weekday(df: DataFrame, value: str, date: str = "date", days: int = 364, keys: Sequence[str] = ()) -> DataFrame:
+    """Each date beside the same weekday a year earlier (``date - 364``), reading ``df`` once."""
+    return _beside(df, F.date_sub(date, days), date, [value], keys).withColumn("prior_date", F.date_sub(date, days))
+
+
+def _beside(df: DataFrame, earlier: Column, period: str, values: Sequence[str], keys: Sequence[str],
+            prior_names: dict[str, str] | None = None) -> DataFrame:
     prior_names = prior_names or {v: f"prior_{v}" for v in values}
     # Every row counts twice: as itself, and as what a later period looks back to.
     both = df.withColumn("_now", F.explode(F.array(F.lit(True), F.lit(False))))
-    both = both.withColumn("_meet", F.when(F.col("_now"), F.add_months(period, -months)).otherwise(F.col(period)))
+    both = both.withColumn("_meet", F.when(F.col("_now"), earlier).otherwise(F.col(period)))
     same = Window.partitionBy(*keys, "_meet")
     return (both.withColumns({prior_names[v]: F.max(F.when(~F.col("_now"), F.col(v))).over(same) for v in values})
             .where("_now").drop("_now", "_meet"))
-
-
-def yoy_same_weekday(df: DataFrame, value: str, date: str = "date", days: int = 364) -> DataFrame:
-    """Each date beside the same weekday a year earlier (``date - 364``)."""
-    prior = df.select(F.date_add(F.col(date), days).alias(date), F.col(value).alias(f"prior_{value}"))
-    out = df.join(prior, date, "left")
-    return out.withColumn("prior_date", F.date_sub(F.col(date), days))

@@ -8,13 +8,14 @@ table instead of recomputing seven feed aggregations.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlens.models.evaluate import compare_models
+from transitlens.models.evaluate import compare_models, mean_squared_error
 from transitlens.models.ols import coefficient_table, diagnostics
 from transitlens.models.regressors import (MODEL_COLUMNS, fit_single, monomial_column, monomials,
                                            voting_pipeline)
@@ -151,28 +152,62 @@ def model_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
     return model_comparison(prepare(spark, folder))
 
 
+def forecast_all_rows(prep: Prepared, model: PipelineModel | None = None) -> DataFrame:
+    """``date, target_date, label, last_known, predicted_cases`` of every date with all seven feature means.
+
+    The label is the case count seven rows later, null where it is not known, and
+    ``last_known`` the latest date that has one.
+    """
+    model = model or fit_voting(prep)
+    known = F.max(F.when(F.col("label").isNotNull(), F.col("date"))).over(Window.partitionBy())
+    rows = smoothed_with_label(prep.panel).withColumn("last_known", known).dropna(subset=list(FEATURES))
+    scaled, _ = minmax_scale(rows, FEATURES, prep.bounds)
+    return model.transform(scaled).select("date", "target_date", "label", "last_known",
+                                          minmax_inverse("prediction", *prep.bounds["label"]).alias("predicted_cases"))
+
+
 def forecast_next_week(prep: Prepared, model: PipelineModel | None = None) -> DataFrame:
     """Forecasts for every date whose case count a week later is not known.
 
     These are the rows with all seven feature means and no case count seven
-    rows later: the latest dates, and those before the outcome feed starts.
+    rows later: the latest dates, whose outcome is ``upcoming``, and those before
+    the outcome feed starts.
     """
-    model = model or fit_voting(prep)
-    rows = smoothed_with_label(prep.panel)
-    pending = rows.where(F.col("label").isNull())
-    for c in FEATURES:
-        pending = pending.where(F.col(c).isNotNull())
-    scaled, _ = minmax_scale(pending, FEATURES, prep.bounds)
-    lo, hi = prep.bounds["label"]
-    scored = model.transform(scaled)
-    return scored.select("date", F.coalesce("target_date", F.date_add("date", 7)).alias("target_date"),
-                         minmax_inverse("prediction", lo, hi).alias("predicted_cases"))
+    pending = forecast_all_rows(prep, model).where(F.col("label").isNull())
+    return pending.select("date", F.coalesce("target_date", F.date_add("date", 7)).alias("target_date"), "predicted_cases",
+                          F.coalesce(F.col("date") > F.col("last_known"), F.lit(True)).alias("upcoming"))
 
 
 def forecast_next_week_query(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_next_week(prepare(spark, folder))
 
 
+def forecast_without_indicator(prep: Prepared, at_once: int = 4) -> DataFrame:
+    """Test error of the ensemble without each indicator, beside that with all (``none`` left out).
+
+    Without any (``all``) the guess is the mean label of the training rows.  Up to
+    ``at_once`` fits run side by side, as one alone leaves most of a cluster idle.
+    """
+    train, test = prep.scaled.where(~F.col("is_test")), prep.scaled.where(F.col("is_test"))
+
+    def error(left_out: str) -> float | None:
+        if left_out == "all":
+            mean = train.agg(F.avg("label")).first()[0]
+            return mean_squared_error(test.withColumn("prediction", F.lit(mean).cast("double")), "label", "prediction")
+        model = voting_pipeline([f for f in FEATURES if f != left_out]).fit(train)
+        return mean_squared_error(model.transform(test), "label", "prediction")
+
+    left_out = ["none", *FEATURES, "all"]
+    with ThreadPoolExecutor(at_once) as pool:
+        errors = dict(zip(left_out, pool.map(error, left_out), strict=True))
+    rows = [(name, mse, None if mse is None else mse - errors["none"]) for name, mse in errors.items()]
+    return prep.scaled.sparkSession.createDataFrame(rows, "left_out string, test_mse double, mse_change double")
+
+
+def forecast_without_indicator_query(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_without_indicator(prepare(spark, folder))
+
+
 def chronological_backtest(prep: Prepared, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Train on earlier dates, test on the latest ``test_fraction`` of dates.
 

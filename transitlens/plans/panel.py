@@ -9,6 +9,7 @@ run in one task, which the calendar length makes cheap.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,16 @@ def indicator_series(feeds: Feeds) -> dict[str, DataFrame]:
     }
 
 
+def long_series(series: dict[str, DataFrame]) -> DataFrame:
+    """``series, date, value`` of all measures, one row for each date that a series has."""
+    parts = []
+    for frame in series.values():
+        measures = [c for c in frame.columns if c != "date"]
+        parts.append(frame.select("date", F.inline(F.array(*[
+            F.struct(F.lit(m).alias("series"), F.col(m).cast("double").alias("value")) for m in measures]))))
+    return reduce(DataFrame.unionByName, parts).select("series", "date", "value")
+
+
 def indicator_panel(feeds: Feeds) -> DataFrame:
     """All indicator series and outcome counts, one row per date in any series."""
     panel = align_series(list(indicator_series(feeds).values()))

@@ -7,17 +7,20 @@ passed in, or to a fresh folder under the cluster's checkpoint root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.functions.dates import month_start
 from transitlens.plans.bike import activity_from_daily, bike_daily
 from transitlens.plans.checkpoint import checkpoint_travelers
 from transitlens.plans.crossing import crossing_traffic
 from transitlens.plans.forhire import daily_rides
+from transitlens.plans.panel import Feeds, indicator_series, long_series
 from transitlens.session import fresh_dir, staged
 from transitlens.sources.csv import scan_series_csv
-from transitlens.sources.sinks import NTZ_FORMAT, sink_series, sink_text
+from transitlens.sources.raw import FEED_TYPES, read_raw_feed, write_raw_feed
+from transitlens.sources.sinks import sink_series, sink_text
 from transitlens.sources.tables import read_table
 
 SERIES = ("bike_daily_trips", "bike_daily_hours", "bike_monthly_trips", "bike_monthly_hours",
@@ -56,85 +59,34 @@ def multi_feed_refresh(spark: SparkSession, input_folder: str | None, output_fol
         for name in SERIES:
             frame, value = writes[name]
             sink_series(frame, f"{out}/{name}", value)
-    counts = None
-    for name in SERIES:
-        back = spark.read.text(f"{out}/{name}").select(F.lit(name).alias("series"))
-        c = back.groupBy("series").agg(F.count(F.lit(1)).alias("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    return reduce(DataFrame.unionByName, [
+        spark.read.text(f"{out}/{name}").agg(F.lit(name).alias("series"), F.count("*").alias("rows")) for name in SERIES])
 
 
 def multi_feed_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
     return multi_feed_refresh(spark, folder, fresh_dir(spark, "multi-feed-refresh"))
 
 
-# Column types of the feeds copied through headed CSV.
-FEED_TYPES = {
-    "bike_trips": {"tripduration": "bigint", "starttime": "timestamp_ntz", "stoptime": "timestamp_ntz",
-                   "start_station_id": "bigint", "start_station_name": "string",
-                   "start_station_latitude": "double", "start_station_longitude": "double",
-                   "end_station_id": "bigint", "end_station_name": "string",
-                   "end_station_latitude": "double", "end_station_longitude": "double",
-                   "bikeid": "bigint", "usertype": "string", "birth_year": "bigint", "gender": "int"},
-    "turnstile_readings": {"booth": "string", "unit": "string", "scp": "string", "station": "string",
-                           "linename": "string", "division": "string", "date": "string", "time": "string",
-                           "description": "string", "entries": "bigint", "exits": "bigint"},
-    "toll_traffic": {"plaza_id": "bigint", "date": "string", "direction": "string",
-                     "ezpass_amounts": "bigint", "toll_amounts": "bigint"},
-}
-
-
-def write_feed_csv(df: DataFrame, path: str, by_month_of: str | None = None, files_per_month: int = 1) -> None:
-    """Headed CSV copy of a feed; optionally split by month of a time column.
-
-    With ``by_month_of`` each month is a folder holding ``files_per_month``
-    files (one by default, as monthly feed files arrive); raise it for large
-    months so that more than one task writes each month.  Text keeps leading
-    and trailing spaces and empty strings apart from NULL, and wall-clock
-    times keep their full precision.
+def feed_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str,
+                       feeds: tuple[str, ...] = ("bike_trips", "turnstile_readings", "toll_traffic")) -> DataFrame:
+    """Write feeds as headed CSV, read them back by header, and compare all rows.
+
+    Equal rows are counted on both sides in one grouping; ``mismatched`` counts
+    those that were written more often than they were read.
     """
-    w = df
-    if by_month_of:
-        w = df.withColumn("start_month", F.date_format(month_start(by_month_of), "yyyy-MM"))
-        if files_per_month > 1:
-            w = w.repartition("start_month", F.pmod(F.xxhash64(*df.columns), F.lit(files_per_month)))
-        else:
-            w = w.repartition("start_month")
-    writer = (w.write.mode("overwrite").option("header", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("emptyValue", '""').option("nullValue", "")
-              .option("timestampNTZFormat", NTZ_FORMAT))
-    if by_month_of:
-        writer = writer.partitionBy("start_month")
-    writer.csv(path)
-
-
-def read_feed_csv(spark: SparkSession, path: str, types: dict[str, str], monthly: bool = False) -> DataFrame:
-    reader_path = f"{path}/start_month=*" if monthly else path
-    df = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").option("emptyValue", "")
-          .csv(reader_path))
-    return df.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items()])
-
-
-def feed_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write three feeds as headed CSV, read them back by header, compare as multisets."""
-    results = None
-    for name, types in FEED_TYPES.items():
-        source = read_table(spark, folder, name).select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
-        path = f"{out_dir.rstrip('/')}/{name}"
-        monthly = name == "bike_trips"
-        write_feed_csv(source, path, "starttime" if monthly else None)
-        back = read_feed_csv(spark, path, types, monthly)
-        missing = source.exceptAll(back)
-        tagged = (source.select(F.lit("w").alias("side")).unionByName(back.select(F.lit("r").alias("side")))
-                  .unionByName(missing.select(F.lit("m").alias("side"))))
-        row = tagged.agg(F.lit(name).alias("table_name"),
-                         F.count(F.when(F.col("side") == "w", True)).alias("rows_written"),
-                         F.count(F.when(F.col("side") == "r", True)).alias("rows_read"),
-                         F.count(F.when(F.col("side") == "m", True)).alias("mismatched"))
-        results = row if results is None else results.unionByName(row)
-    return results
+    results = []
+    for name in feeds:
+        source = read_table(spark, folder, name)
+        write_raw_feed(source, name, out_dir)
+        columns = list(FEED_TYPES[name])
+        sides = [rows.select(*[F.col(c).cast(t).alias(c) for c, t in FEED_TYPES[name].items()], F.lit(n).alias("written"))
+                 for rows, n in ((source, 1), (read_raw_feed(spark, out_dir, name), 0))]
+        rows = sides[0].unionByName(sides[1]).groupBy(*columns).agg(
+            F.sum("written").alias("written"), F.sum(1 - F.col("written")).alias("read"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        results.append(rows.agg(F.lit(name).alias("table_name"), total("written").alias("rows_written"), total("read").alias("rows_read"),
+                                total(F.greatest(F.col("written") - F.col("read"), F.lit(0))).alias("mismatched")))
+    return reduce(DataFrame.unionByName, results)
 
 
 def feed_csv_roundtrip_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,3 +116,20 @@ def series_file_roundtrip_query(spark: SparkSession, folder: str) -> DataFrame:
     return series_file_roundtrip(spark, folder, fresh_dir(spark, "series-files"))
 
 
+def raw_csv_refresh(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Every daily indicator series from a folder of raw CSV files, as ``series, date, value``.
+
+    The folder has one folder of headed files for each of the seven feeds, as
+    ``write_raw_feed`` makes them.  A series has a row for each of its dates,
+    with a null value where that is what the series says.
+    """
+    feeds = Feeds(**{name: read_raw_feed(spark, raw_folder, name) for name in FEED_TYPES})
+    return long_series(indicator_series(feeds))
+
+
+def raw_csv_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The series of all feeds, after a trip through CSV files."""
+    raw_folder = fresh_dir(spark, "raw-csv")
+    for name in FEED_TYPES:
+        write_raw_feed(read_table(spark, folder, name), name, raw_folder)
+    return raw_csv_refresh(spark, raw_folder)
