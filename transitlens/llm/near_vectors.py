@@ -176,9 +176,9 @@ def build_index(vectors: DataFrame, k: int = 32, copies: int = 21, near: int = 1
     Regions form around a random sample of the vectors, one for each
     ``region_size / near`` of them and up to 16 MB in all; every vector is indexed.
     """
-    first = Window.partitionBy("vec").orderBy("id")
-    nodes = materialize(usable(vectors).withColumn("turn", F.row_number().over(first)).where(F.col("turn") <= copies)
-                        .groupBy("vec").agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("members")))
+    first = Window.partitionBy("vec").orderBy("id")   # repeated rows share a rank
+    nodes = materialize(usable(vectors).select("id", "vec").withColumn("turn", F.dense_rank().over(first)).where(F.col("turn") <= copies)
+                        .groupBy("vec").agg(F.min("id").alias("node"), F.sort_array(F.collect_set("id")).alias("members")))
     count, width = nodes.agg(F.count("*"), F.max(F.size("vec"))).first()
     size = max(1, min(count * near // region_size, SAMPLE_BYTES // (4 * (width or 1))))
     rows = nodes.select("node", "vec").orderBy(F.xxhash64("node")).limit(size).collect()
@@ -210,6 +210,8 @@ def search(index: Index, queries: DataFrame, k: int = 20, beam: int = 30, at_onc
     """
     queries, beam = usable(queries), max(beam, k + 1)
     nodes, sample_ids, sample = index.nodes, index.sample_ids, index.sample
+    if not len(sample):
+        return queries.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
