@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.llm.naming import free_name
 from transitlens.session import materialize
 from transitlens.sources.tables import read_table
 
@@ -61,8 +62,12 @@ def _hits(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     # Stored first, so that Spark knows its size when it chooses the join.
     rarest = materialize(_rarest_pairs(items.select("item", "own", "need"))).withColumnRenamed("after", "next")
     each = _pairs(rows.select("doc_id", "version", _words(F.col("text")).alias("words")), "doc_id", "version")
-    met = (each.join(rarest, "word").where("next IS NULL OR next = after")
-           .select("doc_id", "version", "item", (F.col("place") - F.col("at")).alias("shift")).distinct())
+    pairs = rarest.where("next IS NOT NULL").withColumnRenamed("word", "first")
+    together = each.join(pairs, (F.col("word") == F.col("first")) & (F.col("after") == F.col("next"))).drop("first")
+    single = rarest.where("next IS NULL")
+    if not single.isEmpty():  # items of one word
+        together = together.unionByName(each.join(single, "word"))
+    met = (together.select("doc_id", "version", "item", (F.col("place") - F.col("at")).alias("shift")).distinct())
     met = materialize(met.groupBy("doc_id", "version").agg(F.collect_list(F.struct("item", "shift")).alias("met")))
 
     found = (rows.join(met, (rows["doc_id"].eqNullSafe(met["doc_id"])) & (rows["version"] == met["version"]))
@@ -110,11 +115,12 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` without its contaminated rows; all columns stay."""
-    rows = _with_version(docs)
-    hits = _hits(rows.select("doc_id", "text", "version"), benchmark, window)
+    hits = _hits(_with_version(docs.select("doc_id", "text")), benchmark, window)
     hits = hits.where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-    return rows.join(hits, rows["doc_id"].eqNullSafe(hits["doc_id"]) & (rows["version"] == hits["version"]),
-                     "left_anti").drop("version")
+    version = free_name(docs, "version")
+    rows = docs.withColumn(version, F.xxhash64("text"))
+    return rows.join(hits, rows["doc_id"].eqNullSafe(hits["doc_id"]) & (rows[version] == hits["version"]),
+                     "left_anti").drop(version)
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

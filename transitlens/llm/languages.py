@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitlens.llm.memory import give_back_memory
 from transitlens.session import materialize
 from transitlens.sources.tables import read_table
 
@@ -133,6 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
+        give_back_memory()  # of the batch before
         rows = []
         for text in texts:
             found = sorted(shared.value.mixture(text).items(), key=lambda x: (-x[1], x[0]))

@@ -168,11 +168,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity:
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        words = encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in enumerate(batch["text"]):
-                coded = memoryview(encode(text) + end)
+                coded = memoryview(words.encode(text) + end)
                 size = len(coded) // 4
                 stops = range(size % capacity or capacity, size + 1, capacity)
                 begin = 0
@@ -182,6 +182,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity:
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             out["doc_id"] = batch["doc_id"].astype("Int64").take(out["doc_id"]).array
             yield out
+        words.rest()
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.llm.memory import give_back_memory
 from transitlens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -274,6 +275,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
+        give_back_memory()  # of the batch before
         out = []
         for text in texts:
             parts, last = [], 0

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.graph import connected_components
+from transitlens.llm.memory import give_back_memory
+from transitlens.llm.naming import free_name
 from transitlens.llm.shingles import shingle_set
 from transitlens.session import materialize
 from transitlens.sources.tables import read_table
@@ -50,6 +52,7 @@ def _set_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ids.append(_identity(found))
                 probes.append(found[:n - _needed(n, percent) + -(-n // SPREAD)].tobytes())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": ids, "probe": probes})
+        give_back_memory()
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInPandas(build, "doc_id long, n_shingles long, set_id long, probe binary"))
@@ -92,6 +95,7 @@ def _with_partners(sets: DataFrame, percent: int, lot_size: int = 3_000_000) ->
             rows = [(k, hashes[a:b].tobytes(), owner[a:b].tobytes())
                     for k, (a, b) in enumerate(zip(np.r_[0, stops[:-1]].tolist(), stops.tolist(), strict=True)) if b > a]
             yield pd.DataFrame(rows, columns=["lot", "hashes", "sets"])
+        give_back_memory()
 
     def shared(lot: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(lot["hashes"]), np.uint64)
@@ -117,6 +121,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             out = pd.DataFrame({"set_id": batch["set_id"], "n": [len(x) for x in found],
                                 "shingles": [x.view(np.int64) for x in found]})
             yield out[[_identity(x) == i for x, i in zip(found, batch["set_id"], strict=True)]]
+        give_back_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
     return rows.mapInPandas(build, "set_id long, n long, shingles array<long>").dropDuplicates(["set_id"])
@@ -289,10 +294,11 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     without doc_id stay.
     """
     named = similar_documents(docs, words, percent)
-    kept = materialize(named.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times")))
-    rows = docs.join(kept, "doc_id", "left").where("doc_id IS NULL OR times IS NOT NULL")
-    single = rows.where("times = 1 OR doc_id IS NULL")
-    return single.union(rows.where("times > 1").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    times = free_name(docs, "times")
+    kept = materialize(named.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias(times)))
+    rows = docs.join(kept, "doc_id", "left").where(F.col("doc_id").isNull() | F.col(times).isNotNull())
+    single = rows.where((F.col(times) == 1) | F.col("doc_id").isNull())
+    return single.union(rows.where(F.col(times) > 1).dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,6 +130,7 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int
                     block, ids, coded, size = block + 1, [], [], 0
         if ids:
             yield pd.DataFrame([_shard(part, block, ids, coded, base)])
+        encode.rest()
 
     (docs.select(F.col("doc_id").cast("long"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

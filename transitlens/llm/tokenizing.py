@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from threading import Timer
 
 from tokenizers import Tokenizer
 
+from transitlens.llm.memory import give_back_memory
+
 ID_BYTES = 4  # ids travel as little-endian unsigned 32-bit integers
 MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""  # a word's last letter and a run of these are always split
 
@@ -33,18 +36,27 @@ def default_tokenizer() -> str:
 
 class WordIds(dict):
     """Ids of words met so far, all after the same ``before``; None marks a word
-    whose split depends on its neighbours.  Holds at most ``limit`` words."""
+    whose split depends on its neighbours.
+
+    After ``limit`` words it starts anew, but still knows the last ``limit``, so that
+    frequent words stay and a process that lives long doesn't grow.
+    """
 
     def __init__(self, tokenizer: Tokenizer, before: str, limit: int):
         self.tokenizer, self.model, self.before, self.limit = tokenizer, tokenizer.model, before, limit
         self.spelling = Spelling()
         self.spelled_before = "".join(map(self.spelling.__getitem__, before))
         self.marks: dict[str, list[int]] = {"": []}
+        self.older: dict[str, bytes | None] = {}
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
             self.marks = {"": []}
+        if word in self.older:
+            coded = self[word] = self.older[word]
+            return coded
         stem = word.rstrip(MARKS)
         if stem.isalpha():  # letters after an optional space are one unit of the split
             spelled = stem if stem.isascii() else "".join(map(self.spelling.__getitem__, stem))
@@ -70,7 +82,7 @@ class TokenEncoder:
     any other kind of tokenizer is encoded whole.
     """
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 350_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -80,8 +92,20 @@ class TokenEncoder:
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer")
                         and len(self.newline) == ID_BYTES)
-        self.first = WordIds(self.tokenizer, "", limit // 7)   # at the start of a line
-        self.later = WordIds(self.tokenizer, " ", limit)       # after one space
+        self.limit, self.timer = limit, None
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self.first = WordIds(self.tokenizer, "", self.limit // 7)   # at the start of a line
+        self.later = WordIds(self.tokenizer, " ", self.limit)       # after one space
+        give_back_memory()
+
+    def rest(self, seconds: float = 3) -> None:
+        """To be called when a task ends: if no other one needs the words soon, they go."""
+        self.timer = Timer(seconds, self.forget)
+        self.timer.daemon = True
+        self.timer.start()
 
     def encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -109,4 +133,6 @@ def encoder(path: str) -> TokenEncoder:
     """The encoder of this Python process for one vocabulary file."""
     if path not in _encoders:
         _encoders[path] = TokenEncoder(path)
+    if _encoders[path].timer:
+        _encoders[path].timer.cancel()
     return _encoders[path]
