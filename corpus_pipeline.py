@@ -24,7 +24,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = learn_languages(docs)
     if not model.names:  # without a label to learn from, letters alone decide
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).where("score > 0").select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))  # keeps columns apart from those of the result
+    return identify_languages(rows, model).where("score > 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
