@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same, duck
 
 from transitlens.operators.weeks import whole_weeks
-from transitlens.plans import travel
+from transitlens.plans import forhire, subway, travel
 from transitlens.plans.panel import FEATURES, indicator_panel_query
 
 D = dt.date
@@ -69,7 +69,9 @@ def test_a_missing_value_leaves_its_week_out(spark):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize(("query", "sql", "keys"), [
     (travel.hourly_travel_shift_query, travel.HOURLY_TRAVEL_SHIFT_SQL, ["feed", "month", "weekend", "hour"]),
-    (travel.rain_and_travel_query, travel.RAIN_AND_TRAVEL_SQL, ["feed", "month_start"])])
-def test_trips_by_hour_match_sql(spark, folder, request, query, sql, keys):
+    (travel.rain_and_travel_query, travel.RAIN_AND_TRAVEL_SQL, ["feed", "month_start"]),
+    (subway.subway_entries_exits_query, subway.SUBWAY_ENTRIES_EXITS_SQL, ["date"]),
+    (forhire.borough_monthly_yoy_query, forhire.BOROUGH_MONTHLY_YOY_SQL, ["borough", "month_start"])])
+def test_trips_and_rides_match_sql(spark, folder, request, query, sql, keys):
     folder = request.getfixturevalue(folder)
     assert_same(query(spark, folder), duck(folder, sql), keys)

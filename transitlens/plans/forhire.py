@@ -16,7 +16,7 @@ from transitlens.functions.dates import ISO_DATE_TIME, date_prefix, iso_date, mo
 from transitlens.functions.numeric import pct_change
 from transitlens.operators.aggregate import daily_text_count, pivot_years
 from transitlens.operators.clean import drop_incomplete
-from transitlens.operators.compare import yoy_positional
+from transitlens.operators.compare import yoy_calendar, yoy_positional
 from transitlens.operators.joins import lookup
 from transitlens.sources.sinks import sink_text
 from transitlens.sources.tables import read_table
@@ -92,17 +92,11 @@ def zone_daily_pickups_query(spark: SparkSession, folder: str) -> DataFrame:
 def borough_monthly_yoy(trips: DataFrame, zones: DataFrame, year: int = 2020) -> DataFrame:
     """Pickups per borough for each month of ``year`` against the year before.
 
-    The NULL borough is a group of its own, so the prior-year join matches
-    boroughs null-safely.
+    The NULL borough is a group of its own.
     """
     monthly = zone_daily_pickups(trips, zones).groupBy("borough", month_start("date").alias("month_start")).agg(
         F.sum("pickups").alias("pickups"))
-    cur = monthly.where(F.year("month_start") == year)
-    prior = monthly.where(F.year("month_start") == year - 1).select(
-        F.col("borough").alias("p_borough"), F.add_months("month_start", 12).alias("p_month"),
-        F.col("pickups").alias("prior_pickups"))
-    out = cur.join(prior, cur["borough"].eqNullSafe(prior["p_borough"])
-                   & (cur["month_start"] == prior["p_month"]), "left")
+    out = yoy_calendar(monthly, ["pickups"], "month_start", ["borough"]).where(F.year("month_start") == year)
     return out.select("borough", "month_start", "pickups", "prior_pickups",
                       pct_change("pickups", "prior_pickups").alias("change_pct"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from transitlens.functions.dates import month_start
 from transitlens.functions.numeric import pct_change
 from transitlens.operators.align import align_series
+from transitlens.operators.compare import yoy_calendar
 from transitlens.operators.stats import coverage_gaps, long_form, pearson
 from transitlens.operators.windows import lead_value, rolling_features, rolling_mean_warmup, strict_mean
 from transitlens.plans.bike import bike_activity
@@ -183,11 +184,8 @@ def travel_decline_summary(panel: DataFrame, year: int = 2020) -> DataFrame:
     long = long_form(panel, ["date"], FEATURES, "indicator", "value")
     monthly = long.groupBy("indicator", month_start("date").alias("month_start")).agg(
         F.sum("value").alias("value"), F.count("value").alias("days"))
-    cur = monthly.where((F.year("month_start") == year) & F.col("value").isNotNull())
-    prior = monthly.where(F.year("month_start") == year - 1).select(
-        "indicator", F.add_months("month_start", 12).alias("month_start"),
-        F.col("value").alias("prior_value"), F.col("days").alias("prior_days"))
-    out = cur.join(prior, ["indicator", "month_start"], "left")
+    out = yoy_calendar(monthly, ["value", "days"], "month_start", ["indicator"])
+    out = out.where((F.year("month_start") == year) & F.col("value").isNotNull())
     return out.select("indicator", "month_start", "value", "days", "prior_value",
                       F.coalesce("prior_days", F.lit(0)).alias("prior_days"),
                       pct_change("value", "prior_value").alias("change_pct"))

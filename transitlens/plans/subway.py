@@ -51,6 +51,32 @@ def turnstile_rides_query(spark: SparkSession, folder: str) -> DataFrame:
     return turnstile_rides(read_table(spark, folder, "turnstile_readings"))
 
 
+def subway_entries_exits(raw: DataFrame, cap: int = COUNTER_CAP, hours: int = 24) -> DataFrame:
+    """Daily entries and exits from each reading of a device to its next one, beside the daily range.
+
+    This counts what happens between a day's last reading and the next day's
+    first.  A change counts in either direction, for the day of the earlier
+    reading.  Pairs more than ``hours`` apart and changes of ``cap`` or more are
+    left out.  Readings at one time become one before the window sorts a device's.
+    """
+    counters = ("entries", "exits")
+    part = lambda k: F.get(F.split("time", ":"), F.lit(k)).cast("long")
+    timed = _regular(raw).where(F.try_to_timestamp("time", F.lit("HH:mm:ss")).isNotNull())
+    at = F.unix_date("day").cast("long") * 86_400 + part(0) * 3600 + part(1) * 60 + part(2)
+    readings = timed.groupBy(*DEVICE, "day", at.alias("at")).agg(*[F.max(c).alias(c) for c in counters])
+    following = Window.partitionBy(*DEVICE).orderBy("at")
+    near = F.lead("at").over(following) - F.col("at") <= hours * 3600
+    change = lambda c: F.when(near, F.abs(F.lead(c).over(following) - F.col(c)))
+    changes = readings.select("day", *[change(c).alias(c) for c in counters])
+    daily = changes.groupBy(F.col("day").alias("date")).agg(*[F.sum(F.when(F.col(c) < cap, F.col(c))).alias(c) for c in counters])
+    daily = daily.where(F.coalesce(*counters).isNotNull())
+    return daily.join(turnstile_rides(raw, cap).withColumnRenamed("rides", "range_rides"), "date", "left")
+
+
+def subway_entries_exits_query(spark: SparkSession, folder: str) -> DataFrame:
+    return subway_entries_exits(read_table(spark, folder, "turnstile_readings"))
+
+
 def write_turnstile_rides(series: DataFrame, path: str) -> None:
     """``date, rides`` text lines, one per date, in date order."""
     sink_text(series, path, series_line("date", "rides"))
@@ -279,3 +305,14 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY rides
       FROM m)
 SELECT month_start, rank, station, rides FROM r WHERE rank <= 10
 """
+
+SUBWAY_ENTRIES_EXITS_SQL = f"""
+WITH readings AS (SELECT unit, scp, try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S') AS t, max(entries) AS e, max(exits) AS x
+                  FROM turnstile_readings WHERE description = 'REGULAR' GROUP BY ALL HAVING t IS NOT NULL),
+steps AS (SELECT t::DATE AS date, abs(lead(e) OVER d - e) AS e, abs(lead(x) OVER d - x) AS x, lead(t) OVER d - t AS gap
+          FROM readings WINDOW d AS (PARTITION BY unit, scp ORDER BY t)),
+days AS (SELECT date, sum(e) FILTER (e < 1000000)::BIGINT AS entries, sum(x) FILTER (x < 1000000)::BIGINT AS exits
+         FROM steps WHERE gap <= INTERVAL 24 HOUR GROUP BY date)
+SELECT days.*, r.rides AS range_rides FROM days LEFT JOIN ({TURNSTILE_RIDES_SQL}) r USING (date)
+WHERE entries IS NOT NULL OR exits IS NOT NULL
+"""
