@@ -82,8 +82,3 @@ def monomial_column(factors: tuple[str, ...]) -> Column:
     for f in factors[1:]:
         expr = expr * F.col(f)
     return expr
-
-
-def polynomial_expand(df: DataFrame, features: Sequence[str], degree: int, keep: Sequence[str] = ()) -> DataFrame:
-    """Wide table of all monomials up to ``degree``, named ``a*b*...``."""
-    return df.select(*keep, *[monomial_column(m).alias("*".join(m)) for m in monomials(features, degree)])

@@ -45,9 +45,3 @@ def minmax_inverse(c: Column | str, lo: float, hi: float) -> Column:
     """Map a scaled value back to the original units."""
     x = F.col(c) if isinstance(c, str) else c
     return x * F.lit(hi - lo) + F.lit(lo)
-
-
-def bounds_frame(spark, bounds: Bounds) -> DataFrame:
-    """The bounds as a small table ``(column, lo, hi)`` for storage."""
-    return spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in bounds.items()],
-                                 "column string, lo double, hi double")
