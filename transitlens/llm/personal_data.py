@@ -2,8 +2,9 @@
 
 Exact patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  A semi-Markov conditional random field adds what they miss: it scores
-whole stretches of up to five words, so that boundaries and kinds are chosen
-together.  It only looks where a digit or an at sign is.
+whole stretches of words, so that boundaries and kinds are chosen together.  It
+looks at words with a digit or an at sign, at what separates them, and at what
+follows ``password:`` and the like.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from transitlens.llm.memory import give_back_memory
 from transitlens.sources.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "account")
 MOST_WORDS = 5
+MOST_GROUPS = 9  # of an international account number, four characters each
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,6 +31,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGNAL = re.compile(r"[0-9@]")
 SPACE = re.compile(r"\s")
+BETWEEN = re.compile(r"\s([-/.–|]+|[A-Z]{4})\s")  # may stand between the words of one number
+ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}")
+GIVEN = re.compile(r"[:=]\s*[\"']?(?=[^\s\"'])")
+SECRET = re.compile(r"(?:password|passwd|passphrase|pwd|secret|token|api[_ -]?key|credentials?)[\"']?\s*$")
 
 
 def _digits(text: str) -> str:
@@ -47,6 +53,14 @@ def _is_card(text: str) -> bool:
     return sum(n - 9 * (n > 9) for n in twice) % 10 == 0
 
 
+def _is_account(text: str) -> bool:
+    """An international bank account number, whose third and fourth characters check the others."""
+    plain = text.replace(" ", "")
+    if not 15 <= len(plain) <= 34 or not ACCOUNT.match(plain) or not re.fullmatch(r"[A-Z0-9]+", plain):
+        return False
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``start, number of the kind, stop`` of everything the exact patterns find, in order."""
     found, last, at = [], 0, text.find("@")
@@ -67,22 +81,40 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _given_secrets(text: str) -> list[int]:
+    """Where a value begins after a word such as ``password`` and a colon or equals sign."""
+    return [m.end() for m in GIVEN.finditer(text) if SECRET.search(text[max(0, m.start() - 16):m.start()].lower())]
+
+
 def _stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words that each hold a digit or an at sign."""
-    runs: list[list[tuple[int, int]]] = []
-    signal, last = SIGNAL.search(text), 0
+    """Runs of neighbouring words that may be personal data, with what separates them."""
+    given = _given_secrets(text)
+    starts, words, last = set(given), [], 0
+    signal = SIGNAL.search(text)
     while signal:
         at = start = signal.start()
-        while start > last and not text[start - 1].isspace():
+        while start > last and start not in starts and not text[start - 1].isspace():
             start -= 1
         space = SPACE.search(text, at)
-        stop = space.start() if space else len(text)
-        if runs and start - runs[-1][-1][1] == 1:
+        last = space.start() if space else len(text)
+        words.append((start, last))
+        signal = SIGNAL.search(text, last)
+    for start in given:
+        space = SPACE.search(text, start)
+        words.append((start, space.start() if space else len(text)))
+    runs: list[list[tuple[int, int]]] = []
+    last = -2
+    for start, stop in sorted(set(words)):
+        if start < last:
+            continue
+        between = BETWEEN.fullmatch(text, last, start) if 3 <= start - last <= 6 and runs else None
+        if between:
+            runs[-1] += [between.span(1), (start, stop)]
+        elif start - last == 1:
             runs[-1].append((start, stop))
         else:
             runs.append([(start, stop)])
         last = stop
-        signal = SIGNAL.search(text, stop)
     return runs
 
 
@@ -95,7 +127,7 @@ def _trim(text: str, start: int, stop: int) -> tuple[int, int]:
     return start, stop
 
 
-CUES = (("token", "password", "passwd", "secret", "key", "apikey", "api_key", "credential"),
+CUES = (("token", "password", "passwd", "passphrase", "pwd", "secret", "key", "apikey", "api_key", "credential", "credentials"),
         ("phone", "tel", "telephone", "call", "fax", "mobile", "cell", "telefon", "teléfono", "téléphone"),
         ("card", "visa", "mastercard", "amex", "karte", "tarjeta", "carte"))
 
@@ -109,16 +141,19 @@ def _features(text: str, start: int, stop: int, words: int, before: str) -> list
     cue = before.lower()
     name, _, domain = part.partition("@")
     coded = len(part) >= 16 and re.fullmatch(r"[A-Za-z0-9_/+=-]+", part) is not None and letters and n >= 3
+    given = SECRET.search(cue.rstrip("\"' ").rstrip(":=")) is not None and re.search(r"[:=]\s*[\"']?$", cue) is not None
     numeric = re.fullmatch(r"[+(]?[0-9][0-9 ().+/-]*[0-9]", part) is not None
     return [1.0, words == 1, words > 2, bool(name and DOMAIN.fullmatch(domain)), "@" in part,
             re.fullmatch(r"[0-9]+(\.[0-9]+){3}", part) is not None and _is_ip(part),
             numeric and _is_card(part), numeric and 14 <= n <= 19, numeric and 10 <= n <= 13, numeric and 7 <= n < 10, n < 7,
             part.startswith(("+", "00")), numeric and re.search(r"[0-9)][ ./-]+[0-9]{3,4}[ ./-]+[0-9]{3,4}$", part) is not None,
-            coded, coded and len(part) >= 28, letters,
+            coded, coded and len(part) >= 28, letters, _is_account(part), ACCOUNT.match(part) is not None,
+            letters and n == 0, given, given and words == 1 and len(part) >= 6 and not part.isalpha(),
+            bool(words > 1 and re.search(r"^[^\w+(]|[^\w)]$", part)),  # begins or ends with a separator
             *[any(c in re.findall(r"[^\W\d]+", cue) for c in group) for group in CUES]]
 
 
-def _made_up_examples(seed: int = 3, size: int = 500) -> list[tuple[str, list[tuple[str, int]]]]:
+def _made_up_examples(seed: int = 3, size: int = 900) -> list[tuple[str, list[tuple[str, int]]]]:
     """Invented lines to learn from: the words before a stretch, then its parts with the number of their kind (-1: none)."""
     r = np.random.default_rng(seed)
     d = lambda n: "".join(map(str, r.integers(0, 10, n)))
@@ -129,9 +164,15 @@ def _made_up_examples(seed: int = 3, size: int = 500) -> list[tuple[str, list[tu
         digits = next(body + str(k) for k in range(10) if _is_card(body + str(k)) == valid)
         return sep.join(digits[k:k + 4] for k in range(0, 16, 4))
 
+    def account(groups: str) -> str:
+        body = "".join(r.choice(["", "ABCD"]) + d(int(r.integers(12, 20))))
+        country = "".join(r.choice(list("ABDEFGILNPST"), 2))
+        plain = next(f"{country}{k:02}{body}" for k in range(2, 99) if _is_account(f"{country}{k:02}{body}"))
+        return groups.join(plain[k:k + 4] for k in range(0, len(plain), 4))
+
     def one() -> tuple[str, str, int]:
         area, a, b = d(3), d(3), d(4)
-        kind = int(r.integers(0, 12))
+        kind = int(r.integers(0, 19))
         code = "".join(r.choice(list("0123456789abcdef"), r.integers(24, 48)))
         return [("", f"{word()}.{d(2)}@{word()}.com", 0), ("", ".".join(str(x) for x in r.integers(0, 256, 4)), 1),
                 (r.choice(["", "card"]), card(r.choice(["", " ", "-", "."])), 2), ("", f"+1 ({area}) {a}-{b}", 3),
@@ -139,7 +180,12 @@ def _made_up_examples(seed: int = 3, size: int = 500) -> list[tuple[str, list[tu
                 (r.choice(["token =", "api_key:", "password ="]), f'"{code}"', 4), ("", d(int(r.integers(1, 7))), -1),
                 ("", r.choice([f"{d(2)}:{d(2)}", f"{d(1)}.{d(1)}", f"19{d(2)}-{d(2)}-{d(2)}", f"v{d(1)}.{d(2)}", f"{word()}{d(2)}"]), -1),
                 ("", r.choice([d(8), d(11), "1" + d(13) + "x"]), -1), ("", f"@{word()}", -1),
-                ("order", d(9), -1), ("", card(r.choice(["", " "]), valid=False), -1)][kind]
+                ("order", d(9), -1), ("", card(r.choice(["", " "]), valid=False), -1),
+                (r.choice(["phone", "tel", "fax"]), r.choice([f"0{d(2)} / {d(7)}", f"0{d(3)} - {d(6)}", f"0{d(2)} / {d(3)} {d(4)}"]), 3),
+                (r.choice(["", "account"]), account(" "), 5), ("", account(""), 5),
+                (r.choice(["password =", "secret:", "pwd:"]), r.choice([f"{word()}-{word()}-{word()}", f'"{word()}_{word()}!"', f"{word()}{d(3)}"]), 4),
+                (r.choice(["password:", "token =", "secret:"]), word(), -1), (r.choice(["password:", "token ="]), f"{word()}.", -1),
+                ("", r.choice([f"{d(1)} / {d(1)}", f"{d(2)} - {d(2)}", f"{d(2)} / 20{d(2)}", f"{d(4)} - {d(4)}", f"{d(3)} | {d(5)}"]), -1)][kind]
 
     rows = []
     for _ in range(size):
@@ -154,11 +200,12 @@ def _made_up_examples(seed: int = 3, size: int = 500) -> list[tuple[str, list[tu
 
 
 def _segments(text: str, words: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """All stretches of up to ``MOST_WORDS`` of the words, and their features."""
+    """All stretches of up to ``MOST_WORDS`` of the words, longer ones for account numbers, and their features."""
     places, rows = [], []
     for i, (start, _) in enumerate(words):
         before = text[max(0, start - 24):start]
-        for j in range(i, min(len(words), i + MOST_WORDS)):
+        most = MOST_GROUPS if ACCOUNT.match(text, start) else MOST_WORDS
+        for j in range(i, min(len(words), i + most)):
             places.append((i, j + 1))
             rows.append(_features(text, start, words[j][1], j + 1 - i, before))
     return places, np.array(rows, float)
@@ -233,7 +280,7 @@ def model_spans(text: str, weight: np.ndarray) -> list[tuple[int, int, int]]:
 
 
 def _all_spans(text: str | None, weight: np.ndarray) -> list[tuple[int, int, int, bool]]:
-    if not text or not SIGNAL.search(text):
+    if not text:
         return []
     exact = pattern_spans(text)
     more = model_spans(text, weight)
