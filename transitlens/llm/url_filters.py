@@ -3,11 +3,13 @@
 Rules name a host and the start of a path; the longest rule that fits decides.
 Every other page is looked up in a list of addresses: a Bloom filter in blocks
 passes the few that may be listed, and a join on the addresses themselves
-removes its false positives.
+removes its false positives.  A filter that is too large for every task stays
+divided into its blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from transitlens.session import materialize
 WORDS = 8        # a block is eight 64-bit words, one line of a processor's cache
 PROBES = 6       # bits set for each address, all in one block
 PER_BLOCK = 32   # addresses for each block: 16 bits each
+COLUMNS = [f"w{k}" for k in range(WORDS)]
 
 
 class Rule(NamedTuple):
@@ -80,34 +83,35 @@ def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     return block.astype(np.int64), mask
 
 
-def build_filter(keys: DataFrame, most_bytes: int = 64 << 20) -> np.ndarray | None:
-    """A blocked Bloom filter of the distinct ``key`` values; None if it would exceed ``most_bytes``."""
-    blocks = keys.count() // PER_BLOCK + 1
-    if blocks * WORDS * 8 > most_bytes:
-        return None
+def filter_blocks(keys: DataFrame, blocks: int) -> DataFrame:
+    """The blocked Bloom filter of the ``key`` values: ``block`` and its words, for every block that is not empty."""
 
-    def fill(batches):
-        table = np.zeros((blocks, WORDS), np.uint64)
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             block, mask = _bits(batch["hash"].to_numpy(), blocks)
-            np.bitwise_or.at(table, block, mask)
-        some = np.flatnonzero(table.any(1))
-        yield pd.DataFrame({"block": some} | {f"w{k}": table[some, k].view(np.int64) for k in range(WORDS)})
+            order = np.argsort(block, kind="stable")
+            some, first = np.unique(block[order], return_index=True)
+            words = np.bitwise_or.reduceat(mask[order], first) if len(some) else mask
+            yield pd.DataFrame({"block": some} | {c: words[:, k].view(np.int64) for k, c in enumerate(COLUMNS)})
+
+    return (keys.select(F.xxhash64("key").alias("hash"))
+            .mapInPandas(fill, "block long, " + ", ".join(f"{c} long" for c in COLUMNS))
+            .groupBy("block").agg(*[F.bit_or(c).alias(c) for c in COLUMNS]))
 
-    columns = [f"w{k}" for k in range(WORDS)]
-    rows = (keys.select(F.xxhash64("key").alias("hash"))
-            .mapInPandas(fill, "block long, " + ", ".join(f"{c} long" for c in columns))
-            .groupBy("block").agg(*[F.bit_or(c).alias(c) for c in columns]).toPandas())
-    table = np.zeros((blocks, WORDS), np.uint64)
-    table[rows["block"].to_numpy()] = rows[columns].to_numpy(np.int64).view(np.uint64)
-    return table
 
+def listed_urls(pages: DataFrame, listed: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
+    """Rows of ``pages(key)`` whose key is in ``listed(key)``, exactly; nulls are in no list.
 
-def listed_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
-    """Rows of ``pages(key)`` whose key is in ``listed(key)``, exactly; nulls are in no list."""
+    Every task gets the filter if it has at most ``most_bytes``.  A larger one
+    stays divided: each distinct hash of a page goes to its block instead.
+    """
     listed = materialize(listed.where("key IS NOT NULL").select("key").distinct())
-    table = build_filter(listed)
-    if table is not None:
+    blocks = listed.count() // PER_BLOCK + 1
+    filled, pages = filter_blocks(listed, blocks), pages.where("key IS NOT NULL")
+    if blocks * WORDS * 8 <= most_bytes:
+        rows = filled.toPandas()
+        table = np.zeros((blocks, WORDS), np.uint64)
+        table[rows["block"].to_numpy(np.int64)] = rows[COLUMNS].to_numpy(np.int64).view(np.uint64)
         shared = pages.sparkSession.sparkContext.broadcast(table)
 
         @F.pandas_udf("boolean")
@@ -115,7 +119,17 @@ def listed_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
             block, mask = _bits(hashes.to_numpy(), len(shared.value))
             return pd.Series(((shared.value[block] & mask) == mask).all(1))
 
-        pages = pages.where("key IS NOT NULL").where(possible(F.xxhash64("key")))
+        pages = pages.where(possible(F.xxhash64("key")))
+    else:
+        @F.pandas_udf("boolean")
+        def in_block(hashes: pd.Series, words: pd.DataFrame) -> pd.Series:
+            mask = _bits(hashes.to_numpy(), blocks)[1]
+            return pd.Series(((words.to_numpy(np.int64).view(np.uint64) & mask) == mask).all(1))
+
+        hashes = pages.select(F.xxhash64("key").alias("hash")).distinct()
+        hashes = hashes.withColumn("block", F.shiftrightunsigned("hash", 32) % blocks)
+        hits = materialize(hashes.join(filled, "block").where(in_block("hash", F.struct(*COLUMNS))).select("hash"))
+        pages = pages.join(hits, F.xxhash64("key") == F.col("hash"), "left_semi")
     return pages.join(listed, "key", "left_semi")
 
 
