@@ -272,11 +272,16 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
                        F.arrays_zip("line", "family", "chance", "likeness").alias("notices"))
 
 
-def lines_to_learn_from(docs: DataFrame, most: int = 8000, most_chars: int = 2000) -> list[str]:
-    """Up to ``most`` different lines of ``docs(text)``, chosen by hash, none longer than ``most_chars``."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(
+def lines_to_learn_from(docs: DataFrame, most: int = 8000, most_chars: int = 2000, most_docs: int = 2000) -> list[str]:
+    """Up to ``most`` different lines, none longer than ``most_chars``, of ``most_docs`` rows of ``docs(doc_id, text)``.
+
+    Both are chosen by hash.  Rows are chosen by doc_id alone, so that texts are not shuffled.
+    """
+    hashed = F.xxhash64("doc_id")
+    last = docs.select(hashed.alias("hash")).orderBy("hash").limit(most_docs).agg(F.max("hash")).first()[0]
+    lines = docs.where(hashed <= F.lit(last)).select(F.explode(F.split("text", "\n")).alias("line")).where(
         F.col("line").rlike(r"\S") & (F.char_length("line") <= most_chars))
-    chosen = lines.groupBy(F.xxhash64("line").alias("hash")).agg(F.min("line").alias("line")).orderBy("hash").limit(most)
+    chosen = lines.distinct().orderBy(F.xxhash64("line"), "line").limit(most)
     return [row["line"] for row in chosen.collect()]
 
 
