@@ -34,6 +34,23 @@ def test_most_of_the_true_neighbours_are_found(spark):
     assert hits / 1500 > 0.95
 
 
+def test_no_near_vector_is_missed_when_lengths_differ_much(spark):
+    """The nearest are few long vectors, which lie far from each other; some score the same."""
+    pick = np.random.default_rng(3)
+    x = pick.normal(size=(1200, 16)) * pick.lognormal(0, 1, size=(1200, 1))
+    x[5:1200:3] = np.rint(x[5:1200:3])
+    x = x.astype(np.float32)
+    vectors = spark.createDataFrame([(k, v.tolist(), "x") for k, v in enumerate(x)], SCHEMA).repartition(5)
+    found = search(build_index(vectors, k=12, near=2, region_size=60), vectors.where("id % 40 = 0"), k=10).collect()
+    exact = x.astype(float) @ x.T.astype(float)
+    usable = np.flatnonzero((x != 0).any(axis=1))
+    for query in range(0, 1200, 40):
+        others = usable[usable != query]
+        best = others[np.lexsort((others, -exact[query, others]))][:10]
+        mine = sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])
+        assert [r.id for r in mine] == (best.tolist() if query in usable else [])   # some are rounded to zero
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0], "a"), (2, [0.0, 0.0], "a"), (3, None, "a"), (4, [1.0, None], "a"), (5, [float("nan"), 1.0], "a"),
             (6, [2.0, 1.0], "a"), (7, [1.0, 0.0], "a"), (8, [float("inf"), 1.0], "a"), (7, [1.0, 0.0], "b")]

@@ -10,6 +10,10 @@ Searching: a query starts at sampled vectors, and at its own place if it is in
 the graph, then again and again looks at the neighbours of the best vectors found
 so far, until it has seen those of all of them.
 
+Checking: where vectors differ much in length or form tight groups, such a walk
+can end far from the best ones.  So every query is compared with all vectors,
+block by block, for those that beat what it has found.
+
 The graph is built with components rounded to 8 bits, which makes the joins
 small.  Scores come from the vectors as they are.
 """
@@ -30,6 +34,7 @@ from transitlens.sources.tables import read_table
 EDGES = "node long, ids array<long>, scores array<float>, fresh array<boolean>"
 SAMPLE_BYTES = 16_000_000     # sampled vectors that every task gets
 LOT = 500                     # vectors whose neighbours meet at a time
+BLOCK_ROWS = 65_536           # vectors, of up to 64 components, that are compared with queries at a time
 
 
 @dataclass
@@ -196,17 +201,55 @@ def build_index(vectors: DataFrame, k: int = 32, copies: int = 21, near: int = 1
     return Index(nodes, graph, sample_ids, sample)
 
 
+def missed(nodes: DataFrame, searches: DataFrame, most: int, width: int) -> DataFrame:
+    """``search, node, score`` of all vectors that belong to the ``most`` best of ``searches(search, vec, limit)``.
+
+    ``limit`` is the score that a vector must reach.  Vectors and searches are
+    dealt into blocks of bounded size, and every two blocks meet once.
+    """
+    rows = max(1, BLOCK_ROWS * 64 // max(width, 64))
+    blocks, lots = 8 + nodes.count() // rows, 1 + searches.count() // rows
+
+    def compare(block: pa.Table, lot: pa.Table) -> pa.Table:
+        order = np.argsort(block["node"].to_numpy())
+        ids, found = block["node"].to_numpy()[order], [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(block) and len(lot):
+            x, q = (matrix(side["vec"].combine_chunks(), float) for side in (block, lot))
+            x, searched, limits = x[order], lot["search"].to_numpy(), lot["limit"].to_numpy()
+            step = max(1, 4_000_000 // len(x))
+            for start in range(0, len(q), step):
+                scores = q[start:start + step] @ x.T
+                good = scores >= limits[start:start + step, None]
+                many = np.flatnonzero(good.sum(axis=1) > most)
+                if len(many):   # keep the best, and of equally good ones the smallest ids
+                    some = scores[many]
+                    last = np.partition(some, -most, axis=1)[:, -most, None]
+                    above, level = some > last, some == last
+                    good[many] = above | (level & (level.cumsum(axis=1) <= most - above.sum(axis=1, keepdims=True)))
+                a, b = np.nonzero(good)
+                found.append((searched[start + a], ids[b], scores[a, b]))
+        return pa.table(dict(zip(("search", "node", "score"), map(np.concatenate, zip(*found)))))
+
+    def dealt(rows: DataFrame, key: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return (rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))).groupBy("block", "lot")
+
+    return (dealt(nodes.select("node", "vec"), "node", "block", blocks, "lot", lots)
+            .cogroup(dealt(searches, "search", "lot", lots, "block", blocks))
+            .applyInArrow(compare, "search long, node long, score double"))
+
+
 STATE = "search long, vec array<double>, best array<long>, scores array<double>, seen array<long>, opened array<long>, open array<long>"
 
 
 def search(index: Index, queries: DataFrame, k: int = 20, beam: int = 30, at_once: int = 12, most_rounds: int = 40) -> DataFrame:
-    """``query_id, rank, id, score`` of the ``k`` best vectors found for each of ``queries(id, vec)``.
+    """``query_id, rank, id, score`` of the ``k`` best vectors for each of ``queries(id, vec)``.
 
     A query does not find the vector that has its own id.  Best come first, and of
     equally good ones the smallest id.  Queries with a vector that can't be used
     find nothing.  A search ends when the neighbours of its ``beam`` best vectors
-    have been looked at, those of up to ``at_once`` in a round.  The more the
-    vectors differ in length, the wider the beam must be to find the same share.
+    have been looked at, those of up to ``at_once`` in a round.  Then the vectors
+    that it missed are added, so that none of the best is left out.
     """
     queries, beam = usable(queries), max(beam, k + 1)
     nodes, sample_ids, sample = index.nodes, index.sample_ids, index.sample
@@ -262,9 +305,14 @@ def search(index: Index, queries: DataFrame, k: int = 20, beam: int = 30, at_onc
                 .groupBy("search").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")))
         new = near.join(going, "search").select("search", F.explode(F.array_except("ids", "seen")).alias("id"))
         state = step(state, new)
-    best = state.select("search", F.explode(F.arrays_zip("best", "scores")).alias("b")).select("search", F.col("b.best").alias("node"), "b.scores")
+    walked = state.select("search", F.explode(F.arrays_zip("best", "scores")).alias("b")).select("search", "b.best", "b.scores").toDF("search", "node", "score")
+    limit = F.when(F.size("scores") > k, F.element_at("scores", k + 1)).otherwise(F.lit(float("-inf")))
+    rest = missed(nodes, state.select("search", "vec", limit.alias("limit")), k + 1, sample.shape[1])
+    place = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "node"))
+    best = (walked.union(rest).groupBy("search", "node").agg(F.max("score").alias("score"))
+            .withColumn("place", place).where(F.col("place") <= k + 1))   # one may be the query itself
     found = (best.join(nodes.select("node", F.explode("members").alias("id")), "node").groupBy("search")
-             .agg(F.sort_array(F.collect_list(F.struct((-F.col("scores")).alias("below"), "id"))).alias("found")))
+             .agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("below"), "id"))).alias("found")))
     others = F.slice(F.filter("found", lambda x: x["id"] != F.col("query_id")), 1, k)
     return (queries.select(F.col("id").alias("query_id"), "vec").join(searches, "vec").join(found, "search")
             .select("query_id", F.posexplode(others).alias("place", "f"))
