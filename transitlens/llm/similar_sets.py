@@ -272,8 +272,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75, block_
     small = sets.select("doc_id", "n_shingles", "set_id")
     classes = small.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     least = F.ceil(F.col("n_shingles") * percent / 100 / SPREAD)
-    wanted = classes.join(_with_partners(sets, percent), "set_id").where(F.col("shared") >= least)
-    full = materialize(_full_sets(docs, wanted.select("doc_id", "set_id"), words))
+    # Stored first, so that the hashes dealt out to find them are off the disks before texts are moved.
+    wanted = materialize(classes.join(_with_partners(sets, percent), "set_id").where(F.col("shared") >= least)
+                         .select("doc_id", "set_id"))
+    full = materialize(_full_sets(docs, wanted, words))
     keys = materialize(_meeting_keys(full, percent))
     leaders = keys.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("c")).where("b <> c").select("key", "b")
     families = connected_components(keys.join(leaders, "key").select(F.col("set_id").alias("a"), "b"))

@@ -56,6 +56,25 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end within the block leave no shuffle files.
+
+    Otherwise these stay on the executors' disks until the driver happens to
+    collect its garbage, so a job of many steps holds those of all steps.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def materialize(df):
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
@@ -63,11 +82,12 @@ def materialize(df):
     fitting makes many passes over its input; a partition rewrite must not
     read the files it replaces).  Unlike ``checkpoint()``, which computes its
     input twice unless cached, this is one job, and the files survive
-    executor loss.
+    executor loss.  What the job shuffled is removed when it ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "stage")
-    df.write.parquet(path)
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -81,7 +101,8 @@ def staged(df) -> Iterator:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "stage")
-    df.write.parquet(path)
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
     try:
         yield spark.read.parquet(path)
     finally:
