@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_keyed(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The table at ``path`` with an explicit schema, or None if it does not exist."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -26,6 +27,14 @@ def _overwrite(rows: DataFrame, path: str, partition: str) -> None:
      .partitionBy(partition).parquet(path))
 
 
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace whole partitions of the table at ``path`` with ``rows``, which must not come from it.
+
+    The caller can make ``rows`` again if the write is stopped on the way.
+    """
+    _overwrite(rows.hint("rebalance", F.col(partition)), path, partition)
+
+
 def _folder(spark: SparkSession, path: str):
     """A path and the file system that holds it."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
