@@ -19,6 +19,7 @@ import corpus_pipeline
 from transitlens.llm import (contamination, fingerprints, languages, licences, packing, personal_data,
                              preferences, similar_sets, token_archive, url_filters)
 from transitlens.llm.graph import connected_components
+from transitlens.llm.membership import split_by_ids
 from transitlens.llm.tokenizing import default_tokenizer, encoder
 
 WORDS = "amber birch cedar dune ember fjord grove heath inlet jetty knoll ledge marsh north opal pine".split()
@@ -95,6 +96,28 @@ def test_one_document_of_each_group_stays(docs, texts):
     assert sorted(r.doc_id for r in got.collect()) == sorted({c for _, c in components(texts).values()})
 
 
+def test_texts_are_not_shuffled_to_find_those_with_partners(spark, docs):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    wanted = spark.createDataFrame([(8, 1), (9, 2)], "doc_id long, set_id long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many for every task
+    try:
+        plan = similar_sets._full_sets(docs, wanted, 5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(set_id" in plan
+    assert "hashpartitioning(doc_id" not in plan
+
+
+@pytest.mark.parametrize("most_bytes", [64 << 20, 10])
+def test_rows_split_by_ids_lose_none(spark, most_bytes):
+    rows = spark.range(4000).selectExpr("if(id % 100 = 7, null, cast(id as int)) AS k", "id AS bits")
+    ids = spark.range(0, 4000, 40).selectExpr("id AS k")
+    perhaps, others = (x.toPandas() for x in split_by_ids(rows, "k", ids, most_bytes))
+    assert sorted([*perhaps["bits"], *others["bits"]]) == list(range(4000))
+    assert set(range(0, 4000, 40)) <= set(perhaps["k"]) and others["k"].isna().sum() == 40
+    assert most_bytes == 10 or len(perhaps) < 600
+
+
 def test_benchmark_overlap_matches_every_window(spark, docs, texts):
     long = texts[9].split()
     items = [(1, " ".join(long[5:30]).upper()), (2, "word"), (3, None), (4, "--"), (5, " ".join(long[30:43])), (1, "two, words")]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.graph import connected_components
+from transitlens.llm.membership import split_by_ids
 from transitlens.llm.memory import give_back_memory
 from transitlens.llm.naming import free_name
 from transitlens.llm.shingles import shingle_set
@@ -118,13 +119,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_set(text, words) for text in batch["text"]]
-            out = pd.DataFrame({"set_id": batch["set_id"], "n": [len(x) for x in found],
+            yield pd.DataFrame({"set_id": [_identity(x) for x in found], "n": [len(x) for x in found],
                                 "shingles": [x.view(np.int64) for x in found]})
-            yield out[[_identity(x) == i for x, i in zip(found, batch["set_id"], strict=True)]]
         give_back_memory()
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
-    return rows.mapInPandas(build, "set_id long, n long, shingles array<long>").dropDuplicates(["set_id"])
+    # Texts stay where they are: only the sets made of them are joined.
+    rows, _ = split_by_ids(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", wanted)
+    sets = rows.select("text").mapInPandas(build, "set_id long, n long, shingles array<long>")
+    return sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def _meeting_keys(sets: DataFrame, percent: int, light_most: int = 40) -> DataFrame:
@@ -221,9 +223,10 @@ def _compare(sets: DataFrame, families: DataFrame, percent: int, block_size: int
     bins = 1 + (total.agg(F.sum("n")).first()[0] or 0) // block_size
     # Large families take several blocks of their own, small ones share a block.
     sizes = materialize(sizes.withColumn("blocks", F.ceil(F.col("size") / block_size)))
-    rows = (sets.join(families, "set_id").join(sizes, "family")
-            .withColumn("block", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("set_id"), "blocks")).otherwise(-1))
-            .withColumn("bin", F.when(F.col("blocks") > 1, F.xxhash64("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(bins)))))
+    places = (families.join(sizes, "family")
+              .withColumn("block", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("set_id"), "blocks")).otherwise(-1))
+              .withColumn("bin", F.when(F.col("blocks") > 1, F.xxhash64("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(bins)))))
+    rows = split_by_ids(sets, "set_id", families)[0].join(places, "set_id")
     columns = ["bin", "block", "set_id", "family", "n", "shingles"]
     whole = rows.select(*columns, F.col("set_id").alias("comp"), F.lit(True).alias("asks"))
     found = whole.groupBy("bin", "block").applyInPandas(link, "a long, b long")
