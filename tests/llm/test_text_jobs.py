@@ -118,6 +118,17 @@ def test_rows_split_by_ids_lose_none(spark, most_bytes):
     assert most_bytes == 10 or len(perhaps) < 600
 
 
+def test_documents_that_stay_are_not_shuffled(spark, docs):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = similar_sets.one_of_each_group(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    way = plan.split("Union", 1)[1].split("Scan", 1)[0]  # from most of the result down to the documents
+    assert "BroadcastHashJoin" in way and "SortMergeJoin" not in way
+
+
 def test_benchmark_overlap_matches_every_window(spark, docs, texts):
     long = texts[9].split()
     items = [(1, " ".join(long[5:30]).upper()), (2, "word"), (3, None), (4, "--"), (5, " ".join(long[30:43])), (1, "two, words")]

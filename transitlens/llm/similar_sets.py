@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from transitlens.llm.graph import connected_components
 from transitlens.llm.membership import split_by_ids
 from transitlens.llm.memory import give_back_memory
-from transitlens.llm.naming import free_name
 from transitlens.llm.shingles import shingle_set
 from transitlens.session import materialize
 from transitlens.sources.tables import read_table
@@ -298,12 +297,13 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     All columns stay.  Rows that repeat both doc_id and text count once; rows
     without doc_id stay.
     """
-    named = similar_documents(docs, words, percent)
-    times = free_name(docs, "times")
-    kept = materialize(named.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias(times)))
-    rows = docs.join(kept, "doc_id", "left").where(F.col("doc_id").isNull() | F.col(times).isNotNull())
-    single = rows.where((F.col(times) == 1) | F.col("doc_id").isNull())
-    return single.union(rows.where(F.col(times) > 1).dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    named = similar_documents(docs, words, percent).where("doc_id IS NOT NULL")
+    # Most documents are kept as they are, so only the others are looked up.
+    other = materialize(named.groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("times")).where("times <> 1"))
+    perhaps, kept = split_by_ids(docs, "doc_id", other)
+    repeated = other.where("times > 1").select("doc_id")
+    copies = split_by_ids(docs, "doc_id", repeated)[0].join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.union(perhaps.join(other.select("doc_id"), "doc_id", "left_anti")).union(copies).select(*docs.columns)
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:
